@@ -7,8 +7,8 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from typing import Any, Literal, get_args, get_origin
 
@@ -30,7 +30,6 @@ from raceform.jobs import (
     screening,
     storage,
 )
-from raceform.plans.calendar import RaceChoice
 from raceform.session import build_session
 from raceform.streaming import race_week, results
 
@@ -67,17 +66,18 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag, kind = "--" + option.name.replace("_", "-"), option.annotation
-    if kind is RaceChoice:
-        for key in fields(RaceChoice):
-            parser.add_argument("--" + key.name.replace("_", "-"), type=int)
+    if is_dataclass(kind):
+        for part in inspect.signature(kind).parameters.values():
+            _add_option(parser, part)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif get_origin(kind) is Literal:
         parser.add_argument(flag, choices=get_args(kind), default=option.default)
     elif option.default is option.empty:
         parser.add_argument(flag, type=kind, required=True)
+    elif option.default is None:
+        parser.add_argument(flag, type=get_args(kind)[0])
     else:
-        kind = next(iter(get_args(kind)), kind)
         read = date.fromisoformat if kind is date else kind
         parser.add_argument(flag, type=read, default=option.default, help="default: %(default)s")
 
@@ -100,23 +100,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_arguments(job: Callable[..., DataFrame], parsed: dict[str, Any]) -> dict[str, Any]:
+def _call(function: Callable[..., Any], given: Mapping[str, Any]) -> Any:
+    """Call a job, or build one of its dataclass options, from the values that it asks for."""
     arguments = {}
-    for name, option in inspect.signature(job).parameters.items():
-        if option.annotation is RaceChoice:
-            arguments[name] = RaceChoice(*[parsed[key.name] for key in fields(RaceChoice)])
-        elif name != "spark":
-            arguments[name] = parsed[name]
-    return arguments
+    for name, option in inspect.signature(function).parameters.items():
+        kind = option.annotation
+        arguments[name] = _call(kind, given) if is_dataclass(kind) else given[name]
+    return function(**arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parsed = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("raceform").setLevel(logging.INFO)
-    job, spark = jobs()[parsed.job], build_session()
+    spark = build_session()
     try:
-        result = job(spark, **_job_arguments(job, vars(parsed)))
+        result = _call(jobs()[parsed.job], {"spark": spark, **vars(parsed)})
     except (RaceformError, ValueError) as error:
         print(f"{parsed.job}: {error}", file=sys.stderr)
         return 1

@@ -38,6 +38,14 @@ def track_type_form(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return form.track_type_form(store.current("race_results"), store.given("track_facts"))
 
 
+def qualifying_pace_form(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each driver's recent qualifying pace, as a gap to the pole that compares across tracks."""
+    store = Warehouse(spark, data_dir, out_dir)
+    return form.qualifying_pace_form(*map(store.current, ("race_results", "race_qualifying")))
+
+
 def team_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each team's form going into every race."""
     return form.team_form(Warehouse(spark, data_dir, out_dir).current("race_results"))

@@ -49,9 +49,8 @@ def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
                 "unusable": [name for name in RESULT_INPUTS if name not in medians],
             }
         )
-    split_name = F.when(parts.trains, "train").otherwise("test").alias("split_name")
     return median_impute(parts.rows, RESULT_INPUTS, medians).select(
-        *RESULT_KEY, split_name, "target_finish", "target_top10", *RESULT_INPUTS, "n_filled"
+        *RESULT_KEY, parts.name, "target_finish", "target_top10", *RESULT_INPUTS, "n_filled"
     )
 
 

@@ -10,7 +10,7 @@ from raceform.models.logistic import fit_logistic
 from raceform.models.newton import Problem
 from raceform.models.predictors import Logistic
 from raceform.operators.metrics import binary_metrics
-from raceform.operators.statistics import exact_medians
+from raceform.operators.statistics import column_medians, exact_medians
 from raceform.plans.features import FORM_FEATURES, QUALIFYING_FEATURES
 
 LABEL = "target_top10"
@@ -24,7 +24,7 @@ INPUT_SETS = {
 
 def top10_weights(split: Split, inputs: Sequence[str] = RESULT_INPUTS) -> DataFrame:
     """The intercept and each input's weight and fill value; no rows without both classes."""
-    medians = usable_features(exact_medians(split.train, inputs).first().asDict())
+    medians = usable_features(column_medians(split.train, inputs))
     [model] = fit_logistic(split.train, [Problem(LABEL, medians)])
     weights = model.weights if isinstance(model, Logistic) else []
     terms = zip(["intercept", *medians], [None, *medians.values()], weights)

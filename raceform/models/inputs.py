@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raceform.errors import ModelInputError
 from raceform.operators.split import training_condition
-from raceform.operators.statistics import exact_medians
+from raceform.operators.statistics import column_medians
 from raceform.plans.features import FORM_FEATURES
 from raceform.plans.head_to_head import SHARED_FLAGS
 from raceform.schemas import CANONICAL_ORDER
@@ -60,9 +60,13 @@ class Split:
     def test(self) -> DataFrame:
         return self.rows.where(~self.trains)
 
+    @property
+    def name(self) -> Column:
+        return F.when(self.trains, "train").otherwise("test").alias("split_name")
+
     def learn_medians(self, inputs: Sequence[str]) -> Medians:
         """The training medians of the inputs that have any; fails if there is nothing to learn."""
-        medians = usable_features(exact_medians(self.train, inputs).first().asDict())
+        medians = usable_features(column_medians(self.train, inputs))
         if medians:
             return medians
         if self.train.isEmpty():

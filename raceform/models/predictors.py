@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from raceform.errors import ModelInputError
 from raceform.models.inputs import Medians, filled
+from raceform.session import side_by_side
 from raceform.sources.files import Location
 from raceform.sources.snapshots import latest_version, new_version
 
 Family = Literal["baseline", "boosted"]
 
+TREE_INPUTS = "_inputs"
+
 _ENSEMBLES = {
     model.__name__: model
     for model in (RandomForestRegressionModel, GBTRegressionModel, GBTClassificationModel)
@@ -60,15 +64,32 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Trees:
-    """An MLlib tree ensemble. A classifier gives the chance of class 1."""
+    """The mean of one or more MLlib ensembles. A classifier gives the chance of class 1."""
 
-    ensemble: RandomForestRegressionModel | GBTRegressionModel | GBTClassificationModel
+    ensembles: Sequence[RandomForestRegressionModel | GBTRegressionModel | GBTClassificationModel]
 
     def add_to(self, rows: DataFrame, name: str, medians: Medians) -> DataFrame:
-        scored = self.ensemble.transform(rows.withColumn("_inputs", tree_vector(medians)))
-        is_classifier = isinstance(self.ensemble, GBTClassificationModel)
-        value = vector_to_array(F.col("_chances"))[1] if is_classifier else F.col("_value")
-        return scored.withColumn(name, value).drop(*set(scored.columns) - set(rows.columns))
+        summed = rows.withColumns({TREE_INPUTS: tree_vector(medians), name: F.lit(0.0)})
+        own_columns = set(summed.columns)
+        for ensemble in self.ensembles:
+            if isinstance(ensemble, GBTClassificationModel):
+                value = vector_to_array(F.col(ensemble.getProbabilityCol()))[1]
+            else:
+                value = F.col(ensemble.getPredictionCol())
+            summed = ensemble.transform(summed).withColumn(name, F.col(name) + value)
+            summed = summed.drop(*set(summed.columns) - own_columns)
+        return summed.withColumn(name, F.col(name) / len(self.ensembles)).drop(TREE_INPUTS)
+
+    def save(self, folder: Location) -> dict[str, Any]:
+        """Store the ensembles, and return the arguments that ``load`` needs for them."""
+        saves = [partial(part.save, f"{folder}/{n}") for n, part in enumerate(self.ensembles)]
+        side_by_side(folder.spark, *saves)
+        return {"ensemble": type(self.ensembles[0]).__name__, "n_parts": len(self.ensembles)}
+
+    @classmethod
+    def load(cls, folder: Location, ensemble: str, n_parts: int) -> "Trees":
+        loads = [partial(_ENSEMBLES[ensemble].load, f"{folder}/{n}") for n in range(n_parts)]
+        return cls(side_by_side(folder.spark, *loads))
 
 
 Predictor = Constant | Logistic | Trees
@@ -97,8 +118,7 @@ class Models:
             described = {}
             for name, predictor in self.predictors.items():
                 if isinstance(predictor, Trees):
-                    predictor.ensemble.save(f"{version.folder}/{name}")
-                    described[name] = {"ensemble": type(predictor.ensemble).__name__}
+                    described[name] = predictor.save(version.folder / name)
                 else:
                     described[name] = asdict(predictor)
             (version.folder / "metrics.json").write_json(metrics)
@@ -121,8 +141,7 @@ class Models:
         predictors: dict[str, Predictor] = {}
         for name, facts in saved["predictors"].items():
             if "ensemble" in facts:
-                ensemble = _ENSEMBLES[facts["ensemble"]].load(f"{version.folder}/{name}")
-                predictors[name] = Trees(ensemble)
+                predictors[name] = Trees.load(version.folder / name, **facts)
             else:
                 predictors[name] = Logistic(**facts) if "weights" in facts else Constant(**facts)
         return cls(saved["family"], dict(zip(saved["inputs"], saved["medians"])), predictors)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from raceform.errors import RaceformError
 from raceform.operators.joins import join_on
+from raceform.operators.layout import use_all_cores
 from raceform.operators.statistics import tally
 from raceform.sources.scratch import materialize
 
@@ -43,14 +44,17 @@ def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         join_on(finishers, places.where(rivals > 0), ["sked_id", "finish_pos"], "inner")
     )
     drivers = starts.groupBy("driver_id").agg(
-        F.sum(rivals).alias("n_duels"), F.sum(rivals - F.col("n_before")).alias("n_wins")
+        F.sum(rivals).alias("n_duels"),
+        F.sum(rivals - F.col("n_before")).alias("n_wins"),
+        F.count_if(F.col("n") == 1).alias("n_untied"),
     )
     # A driver meets the whole field of a race, less the field of those who share their place.
     whole = starts.select("driver_id", "sked_id", F.lit(None).cast("double").alias("tied_place"))
     tied = starts.where(F.col("n") > 1).select("driver_id", "sked_id", "finish_pos")
     log_odds = F.log((F.col("n_wins") + 1) / (F.col("n_duels") - F.col("n_wins") + 1))
     drivers = materialize(drivers.withColumn("strength", log_odds))
-    return _solve(drivers, whole.union(tied), tolerance).select(*drivers.columns)
+    solved = _solve(drivers, materialize(use_all_cores(whole.union(tied))), tolerance)
+    return solved.select("driver_id", "n_duels", "n_wins", "strength")
 
 
 def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame:
@@ -60,8 +64,11 @@ def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame
     """
     grid_error = tolerance / 5
     spacing = (8 * grid_error / _MAX_BEND) ** 0.5
-    imbalance = F.col("n_wins") - F.col("expected_wins") - F.col("strength")
-    full_step = F.greatest(F.lit(-1), F.least(F.lit(1), imbalance / (F.col("variance") + 1)))
+    # A driver who shares a place with nobody has met themselves, in an even match that is void.
+    expected_wins = F.col("expected_wins") - F.col("n_untied") / 2
+    variance = F.col("variance") - F.col("n_untied") / 4
+    imbalance = F.col("n_wins") - expected_wins - F.col("strength")
+    full_step = F.greatest(F.lit(-1), F.least(F.lit(1), imbalance / (variance + 1)))
     nothing = F.array().cast("array<double>")
     drivers = drivers.withColumns({"steps": nothing, "targets": nothing})
     n_kept, damping, best, since_best = 0, 1.0, np.inf, 0
@@ -100,13 +107,11 @@ def _expected_wins(strengths: DataFrame, fields: DataFrame, spacing: float) -> D
         .agg(F.sum(1 - F.abs(on_grid - F.col("point"))).alias("rivals"))
     )
     sign = F.when(F.col("tied_place").isNull(), 1.0).otherwise(-1.0)
-    meetings = join_on(members, density, _FIELD, "inner").select(
+    meetings = join_on(members, density.hint("shuffle_hash"), _FIELD, "inner").select(
         "driver_id",
         (sign * F.col("rivals")).alias("duels"),
         (1 / (1 + F.exp(F.col("point") * spacing - F.col("strength")))).alias("chance"),
     )
-    # Every field holds the driver too, as an even match that has to be taken out again.
-    meetings = meetings.union(fields.select("driver_id", -sign, F.lit(0.5)))
     wins = F.col("duels") * F.col("chance")
     return meetings.groupBy("driver_id").agg(
         F.sum(wins).alias("expected_wins"), F.sum(wins * (1 - F.col("chance"))).alias("variance")

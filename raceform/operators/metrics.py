@@ -22,7 +22,8 @@ def binary_metrics(
     Ties count half in the AUC. ``weight`` is the number of rows that a row stands for.
     """
     positives, negatives, p = F.col("positives"), F.col("negatives"), F.col(chance)
-    clipped = F.least(F.greatest(p, F.lit(sys.float_info.epsilon)), F.lit(1 - sys.float_info.epsilon))
+    epsilon = F.lit(sys.float_info.epsilon)
+    clipped = F.least(F.greatest(p, epsilon), 1 - epsilon)
     # Pairs are counted in doubles, since billions of rows make more pairs than a long can hold.
     sums = (
         tally_classes(rows, keys, chance, F.col(label) == 1, weight)

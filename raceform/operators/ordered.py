@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from raceform.operators.joins import look_up
-from raceform.operators.keyed import ascending, descending, top_per_key
+from raceform.operators.keyed import ascending, descending, top_per_key, union_tables
 from raceform.session import shuffle_partitions
 
 # Groups of up to this many rows are never worth dividing among tasks.
@@ -26,8 +26,11 @@ SMALL_GROUP_ROWS = 40_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
-_SLICE = "_slice"
-_CUT_GROUP = "_cut_group"
+# Gives the columns to compute over a window, by name.
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+SLICE = "_slice"
+_TASK = "_task"
 
 
 def task_share(spark: SparkSession, n_rows: int) -> int:
@@ -38,29 +41,23 @@ def task_share(spark: SparkSession, n_rows: int) -> int:
 
 def sort_key(names: Sequence[str]) -> Column:
     """A single value that compares as the columns sort: ascending, with nulls last."""
-    parts = [part for name in names for part in (F.isnull(name), F.col(name))] or [F.lit(0)]
+    parts = [part for name in names for part in (F.isnull(name), F.col(name))]
     return F.struct(*[part.alias(f"p{n}") for n, part in enumerate(parts)])
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(sort_key(keys).alias("group"), sort_key(order).alias("place"))
-
-
 @dataclass(frozen=True)
 class Slices:
     """Groups by ``keys``, sorted by ``order``, and the positions at which large ones are cut.
 
-    There are about four cuts per shuffle partition at most, however large the table.
+    ``cuts`` are sort keys as JSON, in order, and ``cut_groups`` the hashes of their groups. There
+    are about four cuts per shuffle partition at most, however large the table. Without any, this
+    stands for groups that are small by construction.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str]
-
-    @classmethod
-    def whole(cls, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """No cuts, for groups that are small by construction."""
-        return cls(keys, order, ())
+    cuts: Sequence[str] = ()
+    cut_groups: Sequence[int] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
@@ -72,40 +69,69 @@ class Slices:
         n_rows = rows.count()
         share = task_share(rows.sparkSession, n_rows)
         if n_rows <= share:
-            return cls.whole(keys, order)
+            return cls(keys, order)
         fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / share)
         stride = max(1, round(share * fraction / _SLICES_PER_TASK))
         cuts = (
             rows.select(*keys, *order)
             .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .agg(F.collect_list(_position(keys, order)).alias("samples"))
+            .groupBy(F.xxhash64(sort_key(keys)).alias("group"))
+            .agg(F.collect_list(sort_key([*keys, *order])).alias("samples"))
             .where(F.size("samples") > share * fraction)
-            .select(F.posexplode(F.sort_array("samples")).alias("n", "position"))
+            .select("group", F.posexplode(F.sort_array("samples")).alias("n", "position"))
             .where(F.col("n") % stride == stride - 1)
-            .select(F.to_json("position").alias("cut"))
+            .coalesce(1)
+            .sortWithinPartitions("position")
+            .select("group", F.to_json("position").alias("position"))
+            .collect()
         )
-        return cls(keys, order, sorted({row.cut for row in cuts.collect()}))
+        return cls(keys, order, [cut.position for cut in cuts], sorted({cut.group for cut in cuts}))
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, and its group if that group is cut (else null)."""
-        rows = rows.withColumn("_position", _position(self.keys, self.order))
-        position = F.col("_position")
-        cuts_type = ArrayType(rows.schema["_position"].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cuts_type))
+    def position(self) -> Column:
+        return sort_key([*self.keys, *self.order])
 
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + step - 1) <= position, step).otherwise(0)
+    def as_position(self, rows: DataFrame, as_json: str) -> Column:
+        """A constant that the positions of ``rows`` can be compared with."""
+        return F.from_json(F.lit(as_json), rows.select(self.position()).schema[0].dataType)
 
-        # A binary search for the number of cuts at or before the row.
-        steps = [2**power for power in reversed(range(max(1, len(self.cuts).bit_length())))]
-        rows = rows.withColumn(_SLICE, F.aggregate(F.lit(steps), F.lit(0), advance))
-        nearest = [F.get(cuts, F.col(_SLICE) - back)["group"] for back in (0, 1)]
-        cut_group = F.when(position["group"].isin(*nearest), position["group"])
-        return rows.withColumn(_CUT_GROUP, cut_group).drop("_position")
+    def only(self, rows: DataFrame, number: int) -> DataFrame:
+        """The rows of one slice."""
+        if number > 0:
+            rows = rows.where(self.position() >= self.as_position(rows, self.cuts[number - 1]))
+        if number < len(self.cuts):
+            rows = rows.where(self.position() < self.as_position(rows, self.cuts[number]))
+        return rows
 
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*ascending(self.order))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before each row.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        Do not filter on the result: Spark would inline every step into the filter. Use ``only``.
+        """
+        rows = rows.withColumns({"_position": self.position(), SLICE: F.lit(0)})
+        cuts_type = ArrayType(rows.schema["_position"].dataType)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            halfway = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{halfway}]"), cuts_type), SLICE)
+            passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
+        return rows.drop("_position")
+
+    def of_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are cut, with their ``SLICE``."""
+        return self.assign(rows.where(F.xxhash64(sort_key(self.keys)).isin(*self.cut_groups)))
+
+    def with_windows(self, sliced: DataFrame, columns: WindowColumns) -> DataFrame:
+        """Add columns over each group's rows within a slice."""
+        if not self.cuts:
+            whole_groups = Window.partitionBy(*self.keys).orderBy(*ascending(self.order))
+            return sliced.withColumns(columns(whole_groups))
+        # Dealing a group's slices out in turn loads the tasks more evenly than hashing them would.
+        n_tasks = shuffle_partitions(sliced.sparkSession)
+        task = F.pmod(F.hash(sort_key(self.keys)).cast("long") + F.col(SLICE), F.lit(n_tasks))
+        dealt = sliced.withColumn(_TASK, task.cast("int")).repartitionById(n_tasks, _TASK)
+        window = Window.partitionBy(*self.keys, SLICE, _TASK).orderBy(*ascending(self.order))
+        return dealt.withColumns(columns(window)).drop(_TASK)
 
 
 def with_running_totals(rows: DataFrame, slices: Slices, counts: Sequence[str]) -> DataFrame:
@@ -124,13 +150,13 @@ def with_running_totals(rows: DataFrame, slices: Slices, counts: Sequence[str])
             for part, frame in (("before", earlier), ("total", whole))
         }
 
-    sliced = slices.assign(rows)
-    summed = sliced.withColumns(totals(slices.window()))
+    summed = slices.with_windows(slices.assign(rows), totals)
     if slices.cuts:
-        across = totals(Window.partitionBy(_CUT_GROUP).orderBy(_SLICE), "_across")
+        # This table, which is windowed by whole groups and broadcast, has at most two rows per cut.
+        across = totals(Window.partitionBy(*slices.keys).orderBy(SLICE), "_across")
         carried = (
-            sliced.where(F.col(_CUT_GROUP).isNotNull())
-            .groupBy(_CUT_GROUP, _SLICE)
+            slices.of_cut_groups(rows)
+            .groupBy(*slices.keys, SLICE)
             .agg(*[F.sum(count).alias(count) for count in counts])
             .withColumns(across)
             .drop(*counts)
@@ -140,10 +166,9 @@ def with_running_totals(rows: DataFrame, slices: Slices, counts: Sequence[str])
             before, total = f"{count}_before", f"{count}_total"
             combined[before] = F.col(before) + F.coalesce(f"{before}_across", F.lit(0))
             combined[total] = F.coalesce(f"{total}_across", total)
-        # The broadcast side has at most two rows per cut.
-        summed = look_up(summed, F.broadcast(carried), [_CUT_GROUP, _SLICE])
+        summed = look_up(summed, F.broadcast(carried), [*slices.keys, SLICE])
         summed = summed.withColumns(combined).drop(*across)
-    return summed.drop(_SLICE, _CUT_GROUP)
+    return summed.drop(SLICE)
 
 
 def with_row_number(
@@ -176,34 +201,28 @@ def with_trailing(rows: DataFrame, slices: Slices, measures: Sequence[Trailing])
             for m in measures
         }
 
-    if not slices.cuts:
-        whole_groups = Window.partitionBy(*slices.keys).orderBy(*ascending(slices.order))
-        return rows.withColumns(over(whole_groups))
-    own = slices.assign(rows).withColumn("_lent", F.lit(False))
-    lent = _lend_last_rows(own, slices, max(m.span for m in measures))
-    return (
-        own.unionByName(lent.withColumn("_lent", F.lit(True)))
-        .withColumns(over(slices.window()))
-        .where(~F.col("_lent"))
-        .drop("_lent", _SLICE, _CUT_GROUP)
-    )
+    sliced = slices.assign(rows).withColumn("_lent", F.lit(False))
+    if slices.cuts:
+        lent = _lend_last_rows(rows, slices, max(m.span for m in measures))
+        needed = {*slices.keys, *slices.order, *(m.source for m in measures)}
+        sliced = union_tables(sliced, lent.select(*needed, SLICE, F.lit(True).alias("_lent")))
+    return slices.with_windows(sliced, over).where(~F.col("_lent")).drop("_lent", SLICE)
 
 
-def _lend_last_rows(sliced: DataFrame, slices: Slices, reach: int) -> DataFrame:
+def _lend_last_rows(rows: DataFrame, slices: Slices, reach: int) -> DataFrame:
     """Copy into every slice the ``reach`` rows that precede it, even across short slices."""
-    in_cut_groups = sliced.where(F.col(_CUT_GROUP).isNotNull())
-    tails = top_per_key(in_cut_groups, [_CUT_GROUP, _SLICE], descending(slices.order), reach, "_n")
+    last_first = descending(slices.order)
+    tails = top_per_key(slices.of_cut_groups(rows), [*slices.keys, SLICE], last_first, reach, "_n")
     # A group now has at most ``reach`` rows per slice, few enough for one window partition.
-    group = Window.partitionBy(_CUT_GROUP)
+    group = Window.partitionBy(*slices.keys)
     last_in_reach = F.coalesce(
-        F.lead(_SLICE, reach).over(group.orderBy(*ascending(slices.order))),
-        F.max(_SLICE).over(group),
+        F.lead(SLICE, reach).over(group.orderBy(*ascending(slices.order))),
+        F.max(SLICE).over(group),
     )
     return (
         tails.withColumn("_last", last_in_reach)
-        .where(F.col("_last") > F.col(_SLICE))
-        .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, "_last")))
-        .drop("_n", "_last")
+        .where(F.col("_last") > F.col(SLICE))
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_last")))
     )
 
 

@@ -6,17 +6,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raceform.operators.ordered import Slices, sort_key, with_row_number
+from raceform.operators.keyed import ascending
+from raceform.operators.ordered import SLICE, Slices, with_row_number
 
 TRAIN_SHARE = 0.8
 
 
-def ordered_split(rows: DataFrame, slices: Slices, share: float = TRAIN_SHARE) -> DataFrame:
-    """Add ``row_pos`` and ``split_name``: a group's first ``floor(share * n)`` rows are 'train'."""
+def _exact(share: float) -> Fraction:
     if not 0 < share < 1:
         raise ValueError("the training share must lie between 0 and 1")
-    exact = Fraction(share).limit_denominator(10_000)
-    trains = F.col("row_pos") * exact.denominator <= F.col("_n") * exact.numerator
+    return Fraction(share).limit_denominator(10_000)
+
+
+def ordered_split(rows: DataFrame, slices: Slices, share: float = TRAIN_SHARE) -> DataFrame:
+    """Add ``row_pos`` and ``split_name``: a group's first ``floor(share * n)`` rows are 'train'."""
+    numerator, denominator = _exact(share).as_integer_ratio()
+    trains = F.col("row_pos") * denominator <= F.col("_n") * numerator
     return (
         with_row_number(rows, slices, "row_pos", "_n")
         .withColumn("split_name", F.when(trains, "train").otherwise("test"))
@@ -24,18 +29,22 @@ def ordered_split(rows: DataFrame, slices: Slices, share: float = TRAIN_SHARE) -
     )
 
 
-def training_condition(
-    rows: DataFrame, order: Sequence[str], share: float = TRAIN_SHARE
-) -> Column:
-    """A filter for the rows that ``ordered_split`` lets train.
+def training_condition(rows: DataFrame, order: Sequence[str], share: float = TRAIN_SHARE) -> Column:
+    """A filter for the rows that ``ordered_split`` lets train, found without sorting the table.
 
-    Only the order columns are shuffled, once, to find the last such row. Any number of scans can
-    then tell the two parts apart without a shuffle.
+    Counting the rows of each slice shows which slice the split falls in, and only that one is
+    sorted. Any number of scans can then tell the two parts apart without a shuffle.
     """
     places = rows.select(*order)
-    split = ordered_split(places, Slices.of(places, [], order), share)
-    last = split.where(F.col("split_name") == "train").agg(F.max(sort_key(order)).alias("last"))
-    as_json = last.select(F.to_json("last")).first()[0]
-    if as_json is None:
+    slices = Slices.of(places, [], order)
+    sizes = dict(slices.assign(places).groupBy(SLICE).count().collect())
+    to_go = int(_exact(share) * sum(sizes.values()))
+    if not to_go:
         return F.lit(False)
-    return sort_key(order) <= F.from_json(F.lit(as_json), last.schema["last"].dataType)
+    for number in sorted(sizes):
+        if to_go <= sizes[number]:
+            break
+        to_go -= sizes[number]
+    in_order = slices.only(places, number).repartition(1).sortWithinPartitions(*ascending(order))
+    last = in_order.limit(to_go).agg(F.to_json(F.max(slices.position()))).first()[0]
+    return slices.position() <= slices.as_position(places, last)

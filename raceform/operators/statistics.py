@@ -1,5 +1,6 @@
 """Exact order statistics, from counts per distinct value instead of sorted or paired rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,10 @@ from raceform.operators.joins import look_up
 from raceform.operators.ordered import Slices, with_row_number, with_running_totals
 from raceform.sources.scratch import materialize
 
+# These quantiles of a sample of this size enclose the median all but once in millions of times.
+_BRACKET = (0.47, 0.53)
+_BRACKET_SAMPLE = 10_000
+
 
 def tally(
     rows: DataFrame, keys: Sequence[str], value: str, counts: Mapping[str, Column]
@@ -39,6 +44,25 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     )
 
 
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The ``exact_medians`` of a stored table as a whole, at a fraction of the shuffle.
+
+    A sample brackets each median. Values outside a bracket are counted as infinite, which leaves
+    the median as it is, or else makes it infinite and so shows that the bracket missed.
+    """
+    sample = rows.sample(min(1.0, _BRACKET_SAMPLE / max(1, rows.count())), seed=0)
+    narrowed = {
+        name: F.when(F.col(name) < bracket[0], -math.inf)
+        .when(F.col(name) > bracket[1], math.inf)
+        .otherwise(F.col(name))
+        for name, bracket in zip(columns, sample.approxQuantile(list(columns), _BRACKET, 0.002))
+        if bracket
+    }
+    medians = exact_medians(rows.withColumns(narrowed), columns).first().asDict()
+    missed = [name for name, median in medians.items() if not math.isfinite(median or 0)]
+    return medians | (exact_medians(rows, missed).first().asDict() if missed else {})
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a lower value. ``rows`` is read twice."""
     rows = rows.withColumn("_value", value)

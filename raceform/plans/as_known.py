@@ -72,15 +72,17 @@ def _versions(rows: DataFrame) -> DataFrame:
 
 
 def _until_pushed_out(versions: DataFrame, count: int) -> DataFrame:
-    """End each span on a morning when ``count`` more recent, never corrected versions count."""
+    """End each open span on a morning when ``count`` more recent open ones have begun."""
     same_span = ["driver_id", "since", "until"]
     contenders = top_per_key(versions, same_span, descending(HISTORY_ORDER), count, "_n").drop("_n")
     # Looking twice as far as needed keeps the end early where some of the next races came in late.
     next_races = (
-        Window.partitionBy("driver_id").orderBy(*ascending(HISTORY_ORDER)).rowsBetween(1, 2 * count)
+        Window.partitionBy("driver_id", F.isnull("until"))
+        .orderBy(*ascending(HISTORY_ORDER))
+        .rowsBetween(1, 2 * count)
     )
-    arrivals = F.collect_list(F.when(F.col("until").isNull(), F.col("since"))).over(next_races)
-    return contenders.withColumn("until", F.least("until", F.get(F.sort_array(arrivals), count - 1)))
+    pushed_out = F.get(F.sort_array(F.collect_list("since").over(next_races)), count - 1)
+    return contenders.withColumn("until", F.coalesce("until", pushed_out))
 
 
 def _recent_races(versions: DataFrame, mornings: DataFrame, count: int) -> DataFrame:
@@ -101,7 +103,8 @@ def _recent_races(versions: DataFrame, mornings: DataFrame, count: int) -> DataF
     counting = join_on(spans, mornings, ["driver_id", "period"], "inner").where(
         F.col("morning").between(F.col("since"), F.col("last"))
     )
-    recent = top_per_key(counting, ["driver_id", "morning"], descending(HISTORY_ORDER), count, "age")
+    newest_first = descending(HISTORY_ORDER)
+    recent = top_per_key(counting, ["driver_id", "morning"], newest_first, count, "age")
     return recent.groupBy("driver_id", "morning").agg(
         F.sort_array(F.collect_list(F.struct("age", "sked_id", "finish_pos"))).alias("races")
     )

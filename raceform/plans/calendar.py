@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raceform.functions.dates import to_race_date
 from raceform.functions.racing import DEFAULT_TRACK_TYPE, RACE_KEY_BASE, race_key
 from raceform.operators.joins import look_up, with_defaults
 from raceform.schemas import ONLY_SERIES, RACE_CONTEXT, RACE_SLOT
@@ -89,6 +90,28 @@ def with_race_context(
     return with_defaults(listed, placeholders)
 
 
+def with_calendar_dates(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Take ``race_date`` from the calendar where it has a real one, and keep the ``stored_date``.
+
+    ``date_repair`` is null for an unchanged row. Otherwise it tells what the stored date was:
+    'invalid', a 'placeholder' in January, or just 'different'.
+    """
+    listed = calendar.select("sked_id", to_race_date().alias("_listed")).dropna()
+    stored = to_race_date()
+    repair = (
+        F.when(F.col("_listed").isNull() | (stored == F.col("_listed")), F.lit(None))
+        .when(stored.isNull(), "invalid")
+        .when((F.month(stored) == 1) & (F.month("_listed") != 1), "placeholder")
+        .otherwise("different")
+    )
+    dates = {
+        "stored_date": F.col("race_date"),
+        "race_date": F.coalesce(F.col("_listed").cast("string"), "race_date"),
+        "date_repair": repair,
+    }
+    return look_up(rows, listed, ["sked_id"]).withColumns(dates).drop("_listed")
+
+
 def race_schedule(
     calendar: DataFrame,
     first_season: int | None = None,

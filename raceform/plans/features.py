@@ -150,9 +150,9 @@ def feature_updates(features: DataFrame, newer_results: DataFrame) -> DataFrame:
     """
     drivers = newer_results.select("driver_id").distinct()
     before = join_on(features, drivers, ["driver_id"], "left_semi")
-    history = upsert(before.drop(*TARGETS, *FORM_FEATURES), with_real_dates(newer_results), RESULT_KEY)
-    sources = union_tables(features, with_real_dates(newer_results))
-    after = featurize(history, histories=driver_histories(sources))
+    newer = with_real_dates(newer_results)
+    history = upsert(before.drop(*TARGETS, *FORM_FEATURES), newer, RESULT_KEY)
+    after = featurize(history, histories=driver_histories(union_tables(features, newer)))
 
     numbers = ("target_finish", "target_dnf", *FORM_FEATURES)
     old = F.col("_old")

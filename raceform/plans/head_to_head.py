@@ -63,8 +63,9 @@ def build_h2h(
 ) -> DataFrame:
     """A uniform sample of each race's driver pairs, with labels and every ``drv_`` difference."""
     context = [*PAIR_CONTEXT, *(["track_id"] if "track_id" in features.columns else [])]
-    if "track_type" not in features.columns:
-        features = features.withColumn("track_type", F.lit("unknown"))
+    # A table that does not record teams or makes has one and the same for everybody.
+    absent = {"track_type", *SHARED_FLAGS.values()} - set(features.columns)
+    features = features.select("*", *[F.lit("unknown").alias(name) for name in absent])
     eligible = h2h_eligible(features, include_dnfs)
     drivers = eligible.select("sked_id", *context, "driver", *_side_columns(features))
     return pairs.sample_pairs(drivers, ["sked_id"], "driver_id", pairs_per_race, seed).select(

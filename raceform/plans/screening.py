@@ -21,13 +21,13 @@ def _by_feature(rows: DataFrame, kept: Sequence[str], inputs: Sequence[str]) ->
     return rows.unpivot(list(kept), list(inputs), "feature_name", "value")
 
 
-def _rates_as_forecasts(span: int) -> Column:
-    """Rows of ``target_name``, ``label`` and ``forecast``, reading each rolling rate as a chance."""
+def _by_target(forecast_column: str) -> Column:
+    """Rows of ``target_name``, ``label`` and ``forecast``; ``{}`` stands for the target's name."""
     forecasts = [
         F.struct(
             F.lit(name).alias("target_name"),
             F.col(f"target_{name}").alias("label"),
-            F.col(f"drv_{name}_rate_{span}").alias("forecast"),
+            F.col(forecast_column.format(name)).alias("forecast"),
         )
         for name in BINARY_TARGETS
     ]
@@ -56,16 +56,23 @@ def feature_profile(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     )
 
 
-def form_baseline_metrics(labelled: DataFrame) -> DataFrame:
-    """Per season, how well ten-race form forecasts each target. ``labelled`` is read twice."""
-    finish = (
-        labelled.where(F.col("drv_finish_mean_10").isNotNull())
-        .groupBy("season", F.lit("finish").alias("target_name"))
-        .agg(F.count("*").alias("n_rows"), mae("target_finish", "drv_finish_mean_10").alias("mae"))
+def forecast_metrics(
+    labelled: DataFrame, keys: Sequence[str], finish: str, chance_column: str
+) -> DataFrame:
+    """Per group and target, the quality of the forecasts there are. ``labelled`` is read twice."""
+    errors = (
+        labelled.dropna(subset=finish)
+        .groupBy(*keys, F.lit("finish").alias("target_name"))
+        .agg(F.count("*").alias("n_rows"), mae("target_finish", finish).alias("mae"))
     )
-    forecasts = labelled.select("season", _rates_as_forecasts(10)).dropna(subset="forecast")
-    chances = binary_metrics(forecasts, "label", "forecast", ["season", "target_name"])
-    return union_tables(finish, chances.drop("n_positive"))
+    forecasts = labelled.select(*keys, _by_target(chance_column)).dropna(subset="forecast")
+    chances = binary_metrics(forecasts, "label", "forecast", [*keys, "target_name"])
+    return union_tables(errors, chances.drop("n_positive"))
+
+
+def form_baseline_metrics(labelled: DataFrame) -> DataFrame:
+    """Per season, how well ten-race form forecasts each target."""
+    return forecast_metrics(labelled, ["season"], "drv_finish_mean_10", "drv_{}_rate_10")
 
 
 def form_calibration(labelled: DataFrame, n_bins: int = 10) -> DataFrame:
@@ -74,7 +81,7 @@ def form_calibration(labelled: DataFrame, n_bins: int = 10) -> DataFrame:
     # Rounding first puts a fraction such as 3/10 on its bin's edge rather than just below it.
     bin_no = F.least(F.floor(F.round(forecast * n_bins, _DECIMALS)), F.lit(n_bins - 1))
     return (
-        labelled.select(_rates_as_forecasts(20))
+        labelled.select(_by_target("drv_{}_rate_20"))
         .where(forecast.isNotNull())
         .groupBy("target_name", bin_no.cast("int").alias("bin_no"))
         .agg(

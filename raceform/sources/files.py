@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,13 +46,32 @@ class Location:
         changed = self._fs.getFileStatus(self._path).getModificationTime()
         return [content.getFileCount(), content.getLength(), changed]
 
-    def temporary_folder(self, prefix: str) -> "Location":
-        """Make a new, uniquely named folder in this one, to be removed when Spark exits."""
+    def new_folder(self, prefix: str) -> "Location":
+        """Make a uniquely named folder in this one."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
+        return folder
+
+    def temporary_folder(self, prefix: str) -> "Location":
+        """A ``new_folder`` that is removed when Spark exits."""
+        folder = self.new_folder(prefix)
         folder._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def folder_for_now(self, prefix: str) -> Iterator["Location"]:
+        """A ``new_folder`` that is removed when the block ends."""
+        folder = self.new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+
+    def move_into(self, folder: "Location") -> None:
+        folder.make_folder()
+        if not self._fs.rename(self._path, (folder / self.name)._path):
+            raise OSError(f"could not move {self} into {folder}")
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

@@ -6,6 +6,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 
 from raceform.functions.text import null_if_empty
 from raceform.operators.ordered import Slices, with_running_totals
+from raceform.schemas import HEADER_ALIASES
 from raceform.sources.files import Location
 
 # RFC 4180 quoting, with padding and microseconds kept.
@@ -32,23 +33,46 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that have the same header.
 
-    Columns are matched to ``schema`` by name; the others stay text. An absent or empty file gives
-    an empty table. ``position`` names a column that, unless the files have it, numbers the
-    records from 1, taking the files in name order. Without ``line_end`` it is detected per file.
+    Columns are matched to ``schema`` by name, and only the types of the others are inferred. An
+    absent or empty file gives an empty table. ``position`` names a column that, unless the files
+    have it, numbers the records from 1, taking the files in name order. Without ``line_end`` it is
+    detected per file.
     """
     spark, schema = path.spark, schema or StructType()
     if not path.exists():
         return empty_table(spark, schema)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    records = reader.csv(path.uri, lineSep=line_end)
+    options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "lineSep": line_end}
+    records = with_declared_names(spark.read.csv(path.uri, **options), schema)
     if not records.columns:
         return empty_table(spark, schema)
+    if undeclared := set(records.columns) - set(schema.names):
+        inferred = spark.read.csv(path.uri, **options, inferSchema=True).schema
+        schema = StructType([*schema, *(field for field in inferred if field.name in undeclared)])
     values = {name: null_if_empty(quoted(name)) for name in records.columns}
     if position and position not in records.columns:
         records = with_file_position(records, position)
     return cast_declared(records.withColumns(values), schema)
 
 
+def read_parquet(path: Location, schema: StructType, *, position: str | None = None) -> DataFrame:
+    """Read Parquet files by column name, with ``schema`` and ``position`` as in ``read_csv``."""
+    rows = with_declared_names(path.spark.read.parquet(path.uri), schema)
+    if position and position not in rows.columns:
+        rows = with_file_position(rows, position)
+    return cast_declared(rows, schema)
+
+
+def with_declared_names(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rename the columns that stand under a known alias of their declared name."""
+    present = set(rows.columns)
+    aliases = {
+        header: name
+        for header, name in HEADER_ALIASES.items()
+        if header in present and name in schema.names and name not in present
+    }
+    return rows.withColumnsRenamed(aliases) if aliases else rows
+
+
 def with_file_position(records: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1 without sorting them.
 
@@ -63,7 +87,7 @@ def with_file_position(records: DataFrame, name: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seen"),
     )
     blocks = marked.groupBy(*block).agg(F.min("_seen").alias("_first"), F.count("*").alias("_n"))
-    blocks = with_running_totals(blocks, Slices.whole((), block), ["_n"])
+    blocks = with_running_totals(blocks, Slices((), block), ["_n"])
     shifts = blocks.select(*block, (F.col("_n_before") - F.col("_first") + 1).alias("_shift"))
     return (
         marked.join(shifts, list(block))

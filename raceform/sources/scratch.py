@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from raceform.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints use too.
@@ -28,8 +33,23 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder in the shared one that lasts as long as this Spark application."""
-    return shared_folder(spark).temporary_folder(purpose)
+    """A new folder in the shared one. It lasts for the application or the ``scratch_scope``."""
+    scope = _scope.get()
+    return scope.new_folder(purpose) if scope else shared_folder(spark).temporary_folder(purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block, once the block ends.
+
+    A stream needs this for every batch, as its application may never end.
+    """
+    with shared_folder(spark).folder_for_now("batch") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,15 +6,9 @@ from pyspark.sql.types import StructType
 
 from raceform.errors import MissingTableError
 from raceform.functions.text import driver_slug
-from raceform.schemas import HEADER_ALIASES, ONLY_SERIES, SCHEMAS
+from raceform.schemas import ONLY_SERIES, SCHEMAS
 from raceform.sources.files import Location
-from raceform.sources.formats import (
-    cast_declared,
-    empty_table,
-    read_csv,
-    with_declared,
-    with_file_position,
-)
+from raceform.sources.formats import empty_table, read_csv, read_parquet, with_declared
 from raceform.sources.scratch import scratch_folder
 from raceform.sources.snapshots import latest_version, read_snapshot, write_parquet
 
@@ -44,20 +38,22 @@ def read_table(
     if not path.exists():
         return empty_table(path.spark, schema)
     if path.name.endswith(".csv"):
-        rows = read_csv(path, schema, position=position)
-    elif not path.name.endswith(".parquet") and path.names("v[0-9]*"):
+        return read_csv(path, schema, position=position)
+    if not path.name.endswith(".parquet") and latest_version(path):
         return read_snapshot(path)
-    else:
-        rows = path.spark.read.parquet(path.uri)
-        if position and position not in rows.columns:
-            rows = with_file_position(rows, position)
-    present = set(rows.columns)
-    aliases = {
-        header: name
-        for header, name in HEADER_ALIASES.items()
-        if header in present and name in schema.names and name not in present
+    return read_parquet(path, schema, position=position)
+
+
+def _with_implied_keys(rows: DataFrame) -> DataFrame:
+    """Give a table of a single series its ``series_id``, and one of names its ``driver_id``."""
+    implied = {
+        "series_id": ("season", F.lit(ONLY_SERIES).cast("long")),
+        "driver_id": ("driver", driver_slug("driver")),
     }
-    return cast_declared(rows.withColumnsRenamed(aliases) if aliases else rows, schema)
+    for key, (source, value) in implied.items():
+        if source in rows.columns and key not in rows.columns:
+            rows = rows.withColumn(key, value)
+    return rows
 
 
 class Warehouse:
@@ -84,13 +80,7 @@ class Warehouse:
             return empty_table(self.spark, schema)
         position = next((c for c in _POSITION_COLUMNS if c in schema.names), None)
         rows = read_table(path, schema, position=position)
-        absent = set(schema.names) - set(rows.columns)
-        rows = with_declared(rows, schema)
-        if "series_id" in absent:
-            rows = rows.withColumn("series_id", F.lit(ONLY_SERIES).cast("long"))
-        if "driver_id" in absent and "driver" in rows.columns:
-            rows = rows.withColumn("driver_id", driver_slug("driver"))
-        return rows
+        return with_declared(_with_implied_keys(rows), schema)
 
     def stored(self, name: str) -> DataFrame | None:
         """An output table, or None if no job has written it yet."""
@@ -106,8 +96,8 @@ class Warehouse:
         """Like ``current``, but None where there is neither table."""
         return self.current(name) if self.input_path(name) else self.stored(SUCCESSORS[name])
 
-    def find(self, table: str) -> DataFrame:
-        """A table of results as it is stored, by its output name, input name or full path."""
+    def locate(self, table: str) -> Location:
+        """Where a table lies, by its output name, input name or full path."""
         if "/" in table:
             path = Location(self.spark, table)
         else:
@@ -115,7 +105,11 @@ class Warehouse:
             path = output if latest_version(output) else self.input_path(table)
         if path is None or not path.exists():
             raise MissingTableError(f"there is no table {table!r}")
-        return read_table(path, SCHEMAS["race_results"])
+        return path
+
+    def find(self, table: str) -> DataFrame:
+        """Any table that derives from results, such as the master or the features."""
+        return _with_implied_keys(read_table(self.locate(table), SCHEMAS["race_results"]))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an output table in place of the earlier one, and return it as stored."""

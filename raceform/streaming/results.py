@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from raceform.functions.dates import to_race_date, utc_date
-from raceform.operators.keyed import BATCH, keep_last
+from raceform.operators.keyed import keep_last
 from raceform.operators.layout import use_all_cores
 from raceform.plans.features import HISTORY_ORDER, finish_targets, with_real_dates
 from raceform.plans.form import closing_form
@@ -21,8 +21,8 @@ from raceform.plans.versions import identified, latest
 from raceform.schemas import CAR_COLUMNS, RESULT_KEY
 from raceform.session import side_by_side
 from raceform.sources.warehouse import Warehouse
-from raceform.streaming.feeds import run_stream
-from raceform.streaming.tables import StreamTable
+from raceform.streaming.feeds import REPLAY, Feed, run_stream
+from raceform.streaming.tables import StreamTable, newest_by
 
 FORM_SPAN = 10
 
@@ -33,7 +33,7 @@ _CURRENT_VALUES = ("row_id", "race_date", *CAR_COLUMNS, "start_pos", "finish_pos
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Parse arriving pages into ``live_page_results``, where the newest page's row wins.
 
@@ -57,7 +57,7 @@ def stream_page_ingest(
     def stream(pages: DataFrame) -> DataStreamWriter:
         return pages.writeStream.foreachBatch(ingest)
 
-    run_stream(store, "page_ingest", stream, ["result_pages"], feed_dir)
+    run_stream(store, "page_ingest", stream, ["result_pages"], feed)
     return results.read()
 
 
@@ -74,7 +74,7 @@ def _merge_versions(rows: DataFrame) -> DataFrame:
 
 
 def stream_results_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Keep the row in force per race and driver in ``live_results``, and count its versions."""
     store = Warehouse(spark, data_dir, out_dir)
@@ -89,12 +89,12 @@ def stream_results_upsert(
         )
         return versions.writeStream.foreachBatch(table.add)
 
-    run_stream(store, "results_upsert", stream, ["race_results"], feed_dir)
+    run_stream(store, "results_upsert", stream, ["race_results"], feed)
     return table.read()
 
 
 def stream_driver_form(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Keep each driver's form over their last ten races in ``live_driver_form``.
 
@@ -103,8 +103,7 @@ def stream_driver_form(
     """
     store = Warehouse(spark, data_dir, out_dir)
     history = StreamTable(store.outputs / "live_outcomes", latest)
-    newest = partial(keep_last, keys=["driver_id"], order=[BATCH])
-    form = StreamTable(store.outputs / "live_driver_form", newest)
+    form = StreamTable(store.outputs / "live_driver_form", newest_by("driver_id"))
 
     def update(outcomes: DataFrame, batch_id: int) -> None:
         history.add(outcomes, batch_id)
@@ -119,7 +118,7 @@ def stream_driver_form(
         )
         return outcomes.writeStream.foreachBatch(update)
 
-    run_stream(store, "driver_form", stream, ["race_results"], feed_dir)
+    run_stream(store, "driver_form", stream, ["race_results"], feed)
     return form.read()
 
 
@@ -136,18 +135,17 @@ def load_quality(results: DataFrame) -> DataFrame:
 
 
 def stream_load_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Keep the daily quality figures of incoming results in ``live_load_quality``.
 
     The stream's state is one row of counts per day and source.
     """
     store = Warehouse(spark, data_dir, out_dir)
-    newest = partial(keep_last, keys=["load_day", "source_name"], order=[BATCH])
-    report = StreamTable(store.outputs / "live_load_quality", newest)
+    report = StreamTable(store.outputs / "live_load_quality", newest_by("load_day", "source_name"))
 
     def stream(results: DataFrame) -> DataStreamWriter:
         return load_quality(results).writeStream.outputMode("update").foreachBatch(report.add)
 
-    run_stream(store, "load_quality", stream, ["race_results"], feed_dir)
+    run_stream(store, "load_quality", stream, ["race_results"], feed)
     return report.read()

@@ -137,7 +137,7 @@ def ingested(pages, stored, calendar):
 
 
 def roster_rows(request):
-    text = io.StringIO((request["roster_csv"] or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((request["roster_csv"] or "").removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(text) if record] or [[]]
     columns = dict(driver="Driver", team="Team", make="Make", car_number="CarNumber", notes="Notes")
     rows = []

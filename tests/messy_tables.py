@@ -12,8 +12,8 @@ from datetime import UTC, date, datetime, timedelta
 
 from raceform.schemas import SCHEMAS
 
-ODD_NAMES = ["", " ", "ann lee", " Ann Lee", "Ann\xa0Lee\t", "ANN  LEE", "Zoë", "Zo\xeb"]
-ODD_NAMES += ["\U0001f3c1 Flag", "ＲＴ", 'O"Neil, Jr.', "Back\\slash", "Two\r\nLines"]
+ODD_NAMES = ["", " ", "ann lee", " Ann Lee", "Ann\xa0Lee\t", "ANN  LEE", "Zoe\u0308", "Zo\xeb"]
+ODD_NAMES += ["\U0001f3c1 Flag", "\uff32\uff34", 'O"Neil, Jr.', "Back\\slash", "Two\r\nLines"]
 NAMES = ["Ann Lee", *ODD_NAMES, *(f"Driver {n}" for n in range(50))]
 TEAMS = ["Red", "Red", "Red", "Blue", "red ", "Green & Co", "", "Unknown Team"]
 TRACKS = ["Oval", " Oval", "oval", "Mile", "Long", "Short", ""]
@@ -41,7 +41,8 @@ def messy_tables(seed: int, n_results: int = 1500) -> dict[str, list[dict]]:
         }
 
     def context(sked_id):
-        day = date(2021, 1, 1) + timedelta(sked_id // 2 * 36 + rarely(draw.randint(-99, 99), 0, 0.2))
+        days_off = rarely(draw.randint(-99, 99), 0, 0.2)
+        day = date(2021, 1, 1) + timedelta(sked_id // 2 * 36 + days_off)
         return {
             "race_date_text": maybe(day.strftime("%d %B")),
             "race_date": maybe(rarely(draw.choice(BAD_DATES), day.isoformat())),
@@ -58,7 +59,8 @@ def messy_tables(seed: int, n_results: int = 1500) -> dict[str, list[dict]]:
         return maybe(rarely(f"old-{draw.randint(1, 40)}", driver.lower().replace(" ", "_"), 0.02))
 
     def moment(sked_id):
-        hours = sked_id // 2 * 36 * 24 + rarely(draw.randint(-99, 999) * 24, draw.randint(0, 72), 0.3)
+        delay = rarely(draw.randint(-99, 999) * 24, draw.randint(0, 72), 0.3)
+        hours = sked_id // 2 * 36 * 24 + delay
         return datetime(2021, 1, 1, tzinfo=UTC) + timedelta(hours=hours, microseconds=rarely(-1, 0))
 
     def car(keys):
@@ -101,11 +103,12 @@ def messy_tables(seed: int, n_results: int = 1500) -> dict[str, list[dict]]:
 
     def roster():
         text = io.StringIO()
-        csv.writer(text).writerows([["Team", "Driver"], *([draw.choice(TEAMS), name()] for _ in "abc")])
+        cars = [[draw.choice(TEAMS), name()] for _ in range(3)]
+        csv.writer(text).writerows([["Team", "Driver"], *cars])
         return rarely(None, text.getvalue(), 0.5)
 
     def question():
-        names = {side: maybe(rarely(name().upper(), name(), 0.3)) for side in ("driver_a", "driver_b")}
+        names = {f"driver_{side}": maybe(rarely(name().upper(), name(), 0.3)) for side in "ab"}
         return {key: maybe(value) for key, value in race().items()} | names
 
     def facts(table, count, keys):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raceform.jobs import features as jobs
+from raceform.jobs.quality import repair_race_dates
 from raceform.plans.calendar import RaceChoice
 from raceform.plans.features import (
     FORM_FEATURES,
@@ -12,7 +13,7 @@ from raceform.plans.features import (
     prequal_features,
     with_real_dates,
 )
-from raceform.plans.form import race_cards
+from raceform.plans.form import leakage_audit, race_cards
 from raceform.schemas import RESULT_KEY
 from raceform.sources.seasons import SeasonTable
 from raceform.sources.warehouse import Warehouse
@@ -60,10 +61,12 @@ def test_qualifying_form_is_null_without_its_columns(spark):
 def test_a_result_changes_no_feature_up_to_its_own(spark, messy_dir, cut_small_groups):
     results = with_real_dates(Warehouse(spark, messy_dir).given("race_results"))
     races = values(prequal_features(results).where("driver_id = 'guest_driver'"), *HISTORY_ORDER)
-    turning_point = F.struct(*map(F.lit, races[len(races) // 2]))
+    place_type = results.select(*HISTORY_ORDER).schema
+    turning_point = F.struct(*map(F.lit, races[len(races) // 2])).cast(place_type)
     place = F.when(F.col("race_date").isNotNull(), F.struct(*HISTORY_ORDER))
     finish = F.when(place >= turning_point, 99.0).otherwise(F.col("finish_pos"))
-    before, after = prequal_features(results), prequal_features(results.withColumn("finish_pos", finish))
+    before = prequal_features(results)
+    after = prequal_features(results.withColumn("finish_pos", finish))
     earlier = [rows.where(place <= turning_point) for rows in (before, after)]
     assert_same_rows(*[rows.select(*RESULT_KEY, *FORM_FEATURES) for rows in earlier])
     assert values(after, "drv_finish_mean_5") != values(before, "drv_finish_mean_5")
@@ -96,3 +99,9 @@ def test_a_chosen_race_card_keeps_the_history_from_other_races(spark, messy_dir)
     ]
     assert expected
     assert_same_rows(cards.drop("finish_pos", "form_rank"), expected)
+
+
+def test_calendar_dates_remove_every_leak(spark, messy_dir, out_dir):
+    store = Warehouse(spark, messy_dir, out_dir)
+    assert repair_race_dates(spark, messy_dir, out_dir).count() > 0
+    assert leakage_audit(store.stored("results_redated"), store.given("race_calendar")).isEmpty()

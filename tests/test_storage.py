@@ -19,8 +19,9 @@ EARLY, LATE = datetime(2023, 12, 31, 23, 59, tzinfo=UTC), datetime(2024, 1, 1, t
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     folder = Location(spark, tmp_path / "a table")
     write_parquet(spark.range(3), folder)
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull())
     with pytest.raises(Exception, match="stopped"):
-        write_parquet(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()), folder)
+        write_parquet(failing, folder)
     assert read_snapshot(folder).count() == 3
     assert write_parquet(read_snapshot(folder).union(spark.range(1)), folder).count() == 4
 
@@ -32,8 +33,8 @@ def test_csv_input_is_matched_by_name_and_numbered_in_file_order(spark, tmp_path
         "NaN,,Ann Lee,2024,202401,\r\n"
     )
     rows = Warehouse(spark, str(tmp_path)).given("race_results")
-    columns = ("row_id", "series_id", "season", "driver_id", "car_number", "finish_pos", "`my.note`")
-    assert values(rows, *columns) == [
+    columns = ("row_id", "series_id", "season", "driver_id", "car_number", "finish_pos")
+    assert values(rows, *columns, "`my.note`") == [
         (1, 1, 2024, "ann_lee", "05", 3.0, 'a, "b"'),
         (2, 1, 2024, "ann_lee", None, None, None),
     ]
@@ -47,7 +48,9 @@ def test_absent_and_empty_files_are_empty_tables(spark, tmp_path, content):
     assert values(Warehouse(spark, str(tmp_path)).given("race_entries"), "row_id", "team") == []
 
 
-def test_export_in_several_files_replaces_the_earlier_one(spark, messy_dir, tiny_dir, out_dir, configure):
+def test_export_in_several_files_replaces_the_earlier_one(
+    spark, messy_dir, tiny_dir, out_dir, configure
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     storage.export_results_csv(spark, tiny_dir, out_dir)
     exported = storage.export_results_csv(spark, messy_dir, out_dir)
@@ -92,7 +95,8 @@ def test_stored_features_are_sorted_across_their_files(spark, messy_dir, out_dir
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     files = sorted(features.featurize_prequal(spark, messy_dir, out_dir).inputFiles())
     order = ("race_date", "season", "season_race_num", "driver_id")
-    rows = [tuple(row) for file in files for row in spark.read.parquet(file).select(*order).collect()]
+    parts = [spark.read.parquet(file).select(*order).collect() for file in files]
+    rows = [tuple(row) for part in parts for row in part]
     assert len(files) > 1
     assert rows == values(spark.read.parquet(*files), *order)
 
