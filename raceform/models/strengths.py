@@ -4,36 +4,33 @@ A beats B with chance ``1 / (1 + exp(sB - sA))``. The strengths minimise the due
 log chance plus half their own summed squares, so at the optimum each driver's wins, less their
 expected wins, equal their strength.
 
-Duels are never listed. Wins follow from a race's tally of places. For expected wins, a race's
-strengths are spread over the nearest points of a grid and each driver meets the grid points in
-place of the rivals, so a step takes time in proportion to the results, however large a race is.
+Duels are never listed: wins follow from a race's tally of places, and expected wins from ``duels``.
 """
 
+import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raceform.errors import RaceformError
+from raceform.models import duels
 from raceform.operators.joins import join_on
 from raceform.operators.layout import use_all_cores
 from raceform.operators.statistics import tally
 from raceform.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The largest imbalance of a driver's wins that may remain, per duel.
 TOLERANCE = 1e-3
 
 MAX_STEPS = 200
 
-# The largest second derivative of the logistic function. It bounds the error of the grid.
-_MAX_BEND = 0.0963
-
 # How many past steps are mixed into the next (Anderson acceleration).
 _MEMORY = 6
 
-_FIELD = ["sked_id", "tied_place"]
-
 
 def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per driver with a duel: ``n_duels``, ``n_wins`` and ``strength``."""
@@ -49,12 +46,12 @@ def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         F.count_if(F.col("n") == 1).alias("n_untied"),
     )
     # A driver meets the whole field of a race, less the field of those who share their place.
-    whole = starts.select("driver_id", "sked_id", F.lit(None).cast("double").alias("tied_place"))
-    tied = starts.where(F.col("n") > 1).select("driver_id", "sked_id", "finish_pos")
+    whole = starts.select("driver_id", "sked_id", F.lit(False), F.lit(0.0))
+    tied = starts.where(F.col("n") > 1).select("driver_id", "sked_id", F.lit(True), "finish_pos")
+    fields = materialize(use_all_cores(whole.union(tied).toDF("driver_id", *duels.FIELD)))
     log_odds = F.log((F.col("n_wins") + 1) / (F.col("n_duels") - F.col("n_wins") + 1))
     drivers = materialize(drivers.withColumn("strength", log_odds))
-    solved = _solve(drivers, materialize(use_all_cores(whole.union(tied))), tolerance)
-    return solved.select("driver_id", "n_duels", "n_wins", "strength")
+    return _solve(drivers, fields, tolerance).select("driver_id", "n_duels", "n_wins", "strength")
 
 
 def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame:
@@ -63,73 +60,54 @@ def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame
     Whenever mixing the recent steps stops helping, it starts afresh with shorter ones.
     """
     grid_error = tolerance / 5
-    spacing = (8 * grid_error / _MAX_BEND) ** 0.5
     # A driver who shares a place with nobody has met themselves, in an even match that is void.
     expected_wins = F.col("expected_wins") - F.col("n_untied") / 2
-    variance = F.col("variance") - F.col("n_untied") / 4
+    variance = F.greatest(F.col("variance") - F.col("n_untied") / 4, F.lit(0))
     imbalance = F.col("n_wins") - expected_wins - F.col("strength")
-    full_step = F.greatest(F.lit(-1), F.least(F.lit(1), imbalance / (variance + 1)))
+    step = F.greatest(F.lit(-1), F.least(F.lit(1), imbalance / (variance + 1)))
     nothing = F.array().cast("array<double>")
-    drivers = drivers.withColumns({"steps": nothing, "targets": nothing})
-    n_kept, damping, best, since_best = 0, 1.0, np.inf, 0
+    drivers = drivers.withColumns({"errors": nothing, "targets": nothing})
+    n_kept, damping, spread, best, since_best = 0, 1.0, 0.0, np.inf, 0
     for _ in range(MAX_STEPS):
-        step = damping * full_step
-        memory = {
-            "steps": F.array_prepend(F.slice("steps", 1, n_kept), step),
-            "targets": F.array_prepend(F.slice("targets", 1, n_kept), F.col("strength") + step),
-            "error": F.abs(imbalance) / (F.col("n_duels") + 1),
+        newest = {
+            "errors": imbalance / (F.col("n_duels") + 1),
+            "targets": F.col("strength") + damping * step,
         }
-        expectations = _expected_wins(drivers.select("driver_id", "strength"), fields, spacing)
-        drivers = materialize(
-            drivers.join(expectations, "driver_id")
-            .withColumns(memory)
-            .drop("expected_wins", "variance")
-        )
-        error, mix = _worst_error_and_best_mix(drivers, n_kept + 1)
+        memory = {c: F.array_prepend(F.slice(c, 1, n_kept), value) for c, value in newest.items()}
+        members = join_on(fields, drivers.select("driver_id", "strength"), ["driver_id"], "inner")
+        expectations = duels.expected_wins(members, spread, grid_error)
+        stepped = drivers.join(expectations, "driver_id").withColumns(memory)
+        drivers = materialize(stepped.drop("expected_wins", "variance"))
+        error, spread, mix = _take_stock(drivers, n_kept + 1, tolerance)
+        log.info("largest imbalance per duel: %.5f", error)
         if error <= tolerance - grid_error:
             return drivers
         best, since_best = (error, 0) if error < best else (best, since_best + 1)
         n_kept = min(n_kept + 1, _MEMORY - 1)
-        if since_best == _MEMORY:
+        if since_best == 2 * _MEMORY:
             mix, n_kept, damping, best, since_best = [1.0], 0, damping / 2, np.inf, 0
         mixed = sum(F.col("targets")[n] * share for n, share in enumerate(mix))
         drivers = drivers.withColumn("strength", mixed)
     raise RaceformError(f"the strengths did not settle within {MAX_STEPS} steps")
 
 
-def _expected_wins(strengths: DataFrame, fields: DataFrame, spacing: float) -> DataFrame:
-    """The mean and variance of each driver's wins under the given strengths."""
-    members = join_on(fields, strengths, ["driver_id"], "inner")
-    on_grid = F.col("strength") / spacing
-    density = (
-        members.withColumn("point", F.explode(F.array(F.floor(on_grid), F.floor(on_grid) + 1)))
-        .groupBy(*_FIELD, "point")
-        .agg(F.sum(1 - F.abs(on_grid - F.col("point"))).alias("rivals"))
-    )
-    sign = F.when(F.col("tied_place").isNull(), 1.0).otherwise(-1.0)
-    meetings = join_on(members, density.hint("shuffle_hash"), _FIELD, "inner").select(
-        "driver_id",
-        (sign * F.col("rivals")).alias("duels"),
-        (1 / (1 + F.exp(F.col("point") * spacing - F.col("strength")))).alias("chance"),
-    )
-    wins = F.col("duels") * F.col("chance")
-    return meetings.groupBy("driver_id").agg(
-        F.sum(wins).alias("expected_wins"), F.sum(wins * (1 - F.col("chance"))).alias("variance")
-    )
-
-
-def _worst_error_and_best_mix(drivers: DataFrame, n_steps: int) -> tuple[float, list[float]]:
-    """The largest error, and the shares, summing to 1, that make the recent steps cancel best."""
-
-    def product(i: int, j: int) -> Column:
-        return F.sum(F.col("steps")[i] * F.col("steps")[j])
+def _take_stock(
+    drivers: DataFrame, n_steps: int, tolerance: float
+) -> tuple[float, float, list[float]]:
+    """The largest error, the strengths' spread, and the mix in which recent errors cancel best.
 
+    Drivers count by their present error, or the many who are in balance would drown out the rest.
+    """
+    errors = F.col("errors")
+    size = F.abs(errors[0])
     cells = list(combinations_with_replacement(range(n_steps), 2))
-    error, *products = drivers.agg(F.max("error"), *[product(*cell) for cell in cells]).first()
-    if not error:
-        return 0.0, [1.0]
+    sums = [F.sum((size + tolerance) * errors[i] * errors[j]) for i, j in cells]
+    width = F.max("strength") - F.min("strength")
+    worst, spread, *products = drivers.agg(F.max(size), width, *sums).first()
+    if not worst:
+        return 0.0, 0.0, [1.0]
     gram = np.zeros((n_steps, n_steps))
     for (i, j), value in zip(cells, products):
         gram[i, j] = gram[j, i] = value
     shares = np.linalg.solve(gram + 1e-10 * np.trace(gram) * np.eye(n_steps), np.ones(n_steps))
-    return error, (shares / shares.sum()).tolist()
+    return worst, spread, (shares / shares.sum()).tolist()
