@@ -204,7 +204,7 @@ def with_trailing(rows: DataFrame, slices: Slices, measures: Sequence[Trailing])
     sliced = slices.assign(rows).withColumn("_lent", F.lit(False))
     if slices.cuts:
         lent = _lend_last_rows(rows, slices, max(m.span for m in measures))
-        needed = {*slices.keys, *slices.order, *(m.source for m in measures)}
+        needed = sorted({*slices.keys, *slices.order, *(m.source for m in measures)})
         sliced = union_tables(sliced, lent.select(*needed, SLICE, F.lit(True).alias("_lent")))
     return slices.with_windows(sliced, over).where(~F.col("_lent")).drop("_lent", SLICE)
 

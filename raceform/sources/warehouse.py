@@ -67,6 +67,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.inputs = Location(spark, data_dir)
+        if not self.inputs.exists():
+            raise MissingTableError(f"there is no input folder {self.inputs}")
         self.outputs = Location(spark, out_dir) if out_dir else scratch_folder(spark, "output")
 
     def input_path(self, name: str) -> Location | None:

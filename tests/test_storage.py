@@ -48,6 +48,11 @@ def test_absent_and_empty_files_are_empty_tables(spark, tmp_path, content):
     assert values(Warehouse(spark, str(tmp_path)).given("race_entries"), "row_id", "team") == []
 
 
+def test_a_mistyped_input_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(RaceformError, match="no input folder"):
+        Warehouse(spark, str(tmp_path / "absent"))
+
+
 def test_export_in_several_files_replaces_the_earlier_one(
     spark, messy_dir, tiny_dir, out_dir, configure
 ):
