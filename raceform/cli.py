@@ -13,6 +13,7 @@ from datetime import date
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from raceform.errors import RaceformError
 from raceform.jobs import (
@@ -31,6 +32,9 @@ from raceform.jobs import (
     storage,
 )
 from raceform.session import build_session
+from raceform.sources.files import Location
+from raceform.sources.formats import CSV_DIALECT
+from raceform.sources.warehouse import read_table
 from raceform.streaming import race_week, results
 
 _JOB_MODULES = (
@@ -96,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
             elif option.kind is option.KEYWORD_ONLY:
                 _add_option(command, option)
         command.add_argument("--show", type=int, default=40, help="rows of the result to print")
-        command.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
+        command.add_argument("--save", help="a new .parquet or .csv folder for the whole result")
     return parser
 
 
@@ -109,6 +113,17 @@ def _call(function: Callable[..., Any], given: Mapping[str, Any]) -> Any:
     return function(**arguments)
 
 
+def _save(result: DataFrame, path: str) -> DataFrame:
+    """Write a result and return it as written, so that printing it does not compute it again."""
+    if path.endswith(".csv"):
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        result = result.withColumns(lists)
+        result.write.csv(path, **CSV_DIALECT)
+    else:
+        result.write.parquet(path)
+    return read_table(Location(result.sparkSession, path), result.schema)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parsed = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -120,7 +135,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"{parsed.job}: {error}", file=sys.stderr)
         return 1
     if parsed.save:
-        result.write.parquet(parsed.save)
-        result = spark.read.parquet(parsed.save)
+        result = _save(result, parsed.save)
     result.show(parsed.show, truncate=40)
     return 0

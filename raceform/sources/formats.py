@@ -8,6 +8,7 @@ from raceform.functions.text import null_if_empty
 from raceform.operators.ordered import Slices, with_running_totals
 from raceform.schemas import HEADER_ALIASES
 from raceform.sources.files import Location
+from raceform.sources.scratch import materialize
 
 # RFC 4180 quoting, with padding and microseconds kept.
 CSV_DIALECT = {
@@ -89,8 +90,9 @@ def with_file_position(records: DataFrame, name: str) -> DataFrame:
     blocks = marked.groupBy(*block).agg(F.min("_seen").alias("_first"), F.count("*").alias("_n"))
     blocks = with_running_totals(blocks, Slices((), block), ["_n"])
     shifts = blocks.select(*block, (F.col("_n_before") - F.col("_first") + 1).alias("_shift"))
+    # Knowing how small this table is, Spark can join it without shuffling the records.
     return (
-        marked.join(shifts, list(block))
+        marked.join(materialize(shifts), list(block))
         .withColumn(name, F.col("_seen") + F.col("_shift"))
         .drop(*block, "_seen", "_shift")
     )

@@ -1,6 +1,5 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from raceform.errors import RaceformError
+from raceform.session import on_one_machine
 from raceform.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not on_one_machine(spark):
             raise RaceformError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = Location(spark, f"file:{tempfile.gettempdir()}").temporary_folder("raceform").uri
     if not context.getCheckpointDir():

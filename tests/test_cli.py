@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 from raceform import cli
@@ -19,6 +20,29 @@ def test_a_job_prints_and_saves_its_result(spark, tiny_dir, out_dir, capsys):
     assert {row.series_id for row in spark.read.parquet(out_dir).collect()} == {2}
 
 
+def test_a_result_with_lists_can_be_saved_as_csv(spark, tiny_dir, tmp_path):
+    target = tmp_path / "set_aside.csv"
+    assert cli.main(["quarantine_results", "--data", tiny_dir, "--save", str(target)]) == 0
+    assert '"[""duplicate_key""]"' in next(target.glob("part-*.csv")).read_text()
+
+
+def test_one_series_kept_in_a_spreadsheet_goes_from_csv_to_forecast(spark, tmp_path, capsys):
+    lines = ["sked_id,year,season_race_num,race_date,Driver,Team,Make,Start,Finish,qual_speed"]
+    lines += [
+        f"{202400 + race},2024,{race},2024-03-{race:02d},Car {car},T,M,{car},{car}.0,{190 - car}"
+        for race in range(1, 11)
+        for car in range(1, 16)
+    ]
+    (tmp_path / "data.csv").write_text("\n".join(lines))
+    folders = ["--data", str(tmp_path), "--out", str(tmp_path / "out")]
+    assert cli.main(["featurize", *folders, "--table", "data", "--mode", "postqual"]) == 0
+    assert cli.main(["train_race_models", *folders, "--table", "features", "--n-trees", "10"]) == 0
+    capsys.readouterr()
+    race = ["--season", "2024", "--season-race-num", "10", "--top", "1"]
+    assert cli.main(["predict_races", *folders, "--table", "features", *race]) == 0
+    assert re.findall(r"car_\d+", capsys.readouterr().out) == ["car_1", "car_1"]
+
+
 def test_a_failed_gate_exits_with_a_message(spark, tiny_dir, capsys):
     assert cli.main(["quality_gate", "--data", tiny_dir]) == 1
     assert "duplicate_keys" in capsys.readouterr().err

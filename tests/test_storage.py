@@ -111,6 +111,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        files = scratch.materialize(lasting).inputFiles()
+    assert not any(Location(spark, file).exists() for file in files)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
