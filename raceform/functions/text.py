@@ -45,7 +45,7 @@ def driver_slug(name: Column | str) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """What spellings of one name share: lower case without any white space, null if empty."""
-    return null_if_empty(F.translate(F.lower(name), WHITE_SPACE, ""))
+    return null_if_empty(F.regexp_replace(F.lower(name), r"\p{IsWhite_Space}+", ""))
 
 
 def serial_id(prefix: str, number: Column | str) -> Column:

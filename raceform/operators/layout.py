@@ -9,7 +9,7 @@ from raceform.schemas import CANONICAL_ORDER
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
 
-    Documents compress so well that a single split can hold minutes of parsing. Large inputs have
+    These tables compress so well that a single split can hold minutes of work. Large inputs have
     splits enough and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -92,14 +92,15 @@ def _recent_races(versions: DataFrame, mornings: DataFrame, count: int) -> DataF
         return F.floor(F.col(day) / _PERIOD_DAYS)
 
     final_mornings = mornings.groupBy("driver_id").agg(F.max("morning").alias("final"))
+    # Both joins are hinted, or Spark underrates the spans, broadcasts them and works in few tasks.
     spans = (
         _until_pushed_out(versions, count)
-        .join(final_mornings, "driver_id")
+        .join(final_mornings.hint("merge"), "driver_id")
         .withColumn("last", F.least(F.col("until") - 1, "final"))
         .where(F.col("since") <= F.col("last"))
         .withColumn("period", F.explode(F.sequence(period("since"), period("last"))))
     )
-    mornings = mornings.withColumn("period", period("morning"))
+    mornings = mornings.withColumn("period", period("morning")).hint("merge")
     counting = join_on(spans, mornings, ["driver_id", "period"], "inner").where(
         F.col("morning").between(F.col("since"), F.col("last"))
     )

@@ -16,7 +16,7 @@ from raceform.operators.keyed import keep_last
 from raceform.operators.layout import use_all_cores
 from raceform.plans.features import HISTORY_ORDER, finish_targets, with_real_dates
 from raceform.plans.form import closing_form
-from raceform.plans.pages import PARSED_COLUMNS, page_outcomes, parse_pages
+from raceform.plans.pages import PARSED_COLUMNS, barren_pages, parse_pages
 from raceform.plans.versions import identified, latest
 from raceform.schemas import CAR_COLUMNS, RESULT_KEY
 from raceform.session import side_by_side
@@ -47,11 +47,10 @@ def stream_page_ingest(
     def ingest(pages: DataFrame, batch_id: int) -> None:
         pages = use_all_cores(pages)
         parsed = parse_pages(pages).select(*RESULT_KEY, "page_id", "row_pos", *PARSED_COLUMNS)
-        barren = page_outcomes(pages).where(F.col("n_rows") == 0)
         side_by_side(
             spark,
             lambda: results.add(parsed, batch_id),
-            lambda: set_aside.add(barren.select("page_id", "sked_id", "outcome"), batch_id),
+            lambda: set_aside.add(barren_pages(pages), batch_id),
         )
 
     def stream(pages: DataFrame) -> DataStreamWriter:
