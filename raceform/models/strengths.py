@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # The largest imbalance of a driver's wins that may remain, per duel.
 TOLERANCE = 1e-3
 
-MAX_STEPS = 200
+MAX_STEPS = 1000
 
 # How many past steps are mixed into the next (Anderson acceleration).
 _MEMORY = 6
