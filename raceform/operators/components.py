@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raceform.operators.joins import look_up
-from raceform.sources.scratch import materialize
+from raceform.sources.scratch import materialize, succession
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    with succession(links.sparkSession) as advance:
+        links = advance(links.where(F.col("node") != F.col("root")).distinct())
+        while not _only_stars(links):
+            links = advance(_small_star(advance(_large_star(links))))
+        return materialize(links)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -72,6 +72,12 @@ class Location:
         if not self._fs.rename(self._path, (folder / self.name)._path):
             raise OSError(f"could not move {self} into {folder}")
 
+    def rename(self, name: str) -> None:
+        """Give this file another name in the same folder."""
+        target = Location(self.spark, self._path.getParent().toString()) / name
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {name}")
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

@@ -1,8 +1,8 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     It is stored as Parquet, so each reader scans only its own columns and the optimizer knows the
     table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    return _stored_in(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the table that ``build`` returns, and remove those that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored_in(folder, build())
+
+
+@contextmanager
+def succession(spark: SparkSession, keep: int = 1) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` for loops, which keeps only its last ``keep`` tables.
+
+    Those are removed too when the block ends.
+    """
+    held: list[ExitStack] = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        held.append(ExitStack())
+        folder = held[-1].enter_context(shared_folder(spark).folder_for_now("step"))
+        stored = _stored_in(folder, rows)
+        while len(held) > keep:
+            held.pop(0).close()
+        return stored
+
+    try:
+        yield advance
+    finally:
+        for table in held:
+            table.close()
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
