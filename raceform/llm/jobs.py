@@ -54,20 +54,19 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to WARC archives, read those back, and describe each page as it was read."""
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
 
     def round_trip() -> DataFrame:
         folder = scratch_folder(spark, "crawl") / "archives"
         write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-        measures = {
-            "payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")
-        }
         return read_archives(folder).withColumns(measures).drop("payload")
 
-    records = resolve_revisits(in_steps(spark, round_trip), ["payload_bytes", "payload_digest"])
+    records = resolve_revisits(in_steps(spark, round_trip), measures)
     intact = F.col("payload_digest").eqNullSafe(F.col("stated_digest")) & F.isnull("problem")
-    return records.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", intact.alias("intact")
-    )
+    return records.select("page_id", *measures, "record_type", "refers_to", intact.alias("intact"))
 
 
 def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

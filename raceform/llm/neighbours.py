@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from raceform.llm.arrays import as_lists, offsets_of, ranges, run_starts, whole
 from raceform.llm.batches import share
 from raceform.llm.multi_index import Codebooks
+from raceform.llm.tables import bounded_sample
 from raceform.operators.keyed import keep_first, top_per_key
 from raceform.session import shuffle_partitions
 from raceform.sources.formats import empty_table
@@ -72,7 +73,8 @@ def nearest_neighbours(
     vectors = vectors.where(F.size("vector") == dimension)
     queries = materialize(_usable(queries).where(F.size("vector") == dimension))
 
-    sample = _units(_sample(vectors, n_vectors, max(search.sample_values // dimension, 1)))
+    drawn = bounded_sample(vectors, "vec_id", max(search.sample_values // dimension, 1))
+    sample = _units(drawn.toArrow()["vector"])
     codebooks = Codebooks.fit(sample, min(search.max_centroids, math.isqrt(n_vectors // 4) + 1))
     depth = codebooks.cells_for_recall(sample, _RECALL_TRIALS, search.k, search.recall)
     entries = materialize(vectors.withColumn("cell", _cell_column(codebooks)))
@@ -116,13 +118,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return keep_first(rows.where(usable), ["vec_id"], ["vector"])
 
 
-def _sample(vectors: DataFrame, n_vectors: int, most: int) -> pa.ChunkedArray:
-    """Up to ``most`` vectors in a random order that depends only on their ids."""
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "vec_id"), 1)
-    thinned = vectors.where(lot / 2.0**63 <= 2 * (most + 16) / n_vectors)
-    return thinned.orderBy(lot).limit(most).toArrow()["vector"]
-
-
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors as a matrix, and their lengths. Scaling by powers of two prevents overflow."""
     matrix = whole(vectors).flatten().to_numpy().reshape(len(vectors), -1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raceform.llm.arrays import as_binaries, as_structs, from_binaries, owners_of, run_starts
 from raceform.llm.batches import text_function
-from raceform.llm.tables import text_column
+from raceform.llm.tables import bounded_sample, text_column
 from raceform.operators.keyed import keep_first
 from raceform.sources.scratch import materialize, scratch_scope
 
@@ -79,13 +79,11 @@ def training_rows(
 
     known = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = known.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(sample.rows)
-    texts = docs.select("doc_id", text_column()).join(F.broadcast(chosen), "doc_id")
     features = text_function(packed, "struct<n_entries: long, columns: binary, values: binary>")
-    rows = keep_first(texts, ["doc_id"], ["text"]).select(
-        "lot", "label", features("text").alias("of")
-    )
     with scratch_scope(docs.sparkSession):
+        chosen = F.broadcast(bounded_sample(materialize(known), "doc_id", sample.rows))
+        texts = docs.select("doc_id", text_column()).join(chosen, "doc_id")
+        rows = keep_first(texts, ["doc_id"], ["text"]).withColumn("of", features("text"))
         rows = materialize(rows.select("lot", "label", "of.*"))
         sizes = rows.select("lot", "n_entries").toArrow().sort_by("lot")
         n_fitting = np.searchsorted(np.cumsum(sizes["n_entries"]), sample.entries, "right")

@@ -39,6 +39,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), text_column().alias("text"))
 
 
+def bounded_sample(rows: DataFrame, id_name: str, most: int) -> DataFrame:
+    """Up to ``most`` rows of a stored table with distinct ids, ordered by a random ``lot``.
+
+    The choice depends only on the ids. Rows are thinned first, so that few meet in the last task.
+    """
+    drawn = rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit("sample"), id_name), 1))
+    thinned = drawn.where(F.col("lot") / 2.0**63 * rows.count() <= 2 * (most + 16))
+    return thinned.orderBy("lot").limit(most)
+
+
 def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of several materialized steps, with disk for one step's shuffles only.
 

@@ -19,13 +19,10 @@ def varied_documents() -> list[tuple]:
         changed = edited(rng, base, rng.randrange(2 + base.count(" ") // 6)).split()
         return rng.choice([" ", "\t", "  "]).join(changed[rng.randrange(1 + len(changed) // 4) :])
 
-    return [
-        (
-            n,
-            "\n".join(rng.choice([line(), line().upper(), prose(rng, 5, 9), " "]) for _ in range(8)),
-        )
-        for n in range(80)
-    ]
+    def any_line():
+        return rng.choice([line(), line().upper(), prose(rng, 5, 9), " "])
+
+    return [(n, "\n".join(any_line() for _ in range(8))) for n in range(80)]
 
 
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
