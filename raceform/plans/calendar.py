@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from raceform.functions.dates import to_race_date
 from raceform.functions.racing import DEFAULT_TRACK_TYPE, RACE_KEY_BASE, race_key
 from raceform.operators.joins import look_up, with_defaults
-from raceform.schemas import ONLY_SERIES, RACE_CONTEXT, RACE_SLOT
+from raceform.schemas import ONLY_SERIES, RACE_CONTEXT, RACE_KEYS, RACE_SLOT
 
 RACES_PER_SEASON = 36
 
@@ -120,11 +120,17 @@ def race_schedule(
 ) -> DataFrame:
     """Every race that each series is expected to run, with its ``sked_id`` if it is listed.
 
-    Seasons default to the span that the calendar has for the series.
+    Seasons default to the span that the calendar has for the series. An empty calendar stands for a
+    single series, whose first and last season must then be given.
     """
     if not 0 < races_per_season < RACE_KEY_BASE:
         raise ValueError(f"race keys allow 1 to {RACE_KEY_BASE - 1} races per season")
-    spans = calendar.groupBy("series_id").agg(
+    seasons = calendar.select("series_id", "season")
+    if calendar.isEmpty():
+        seasons = seasons.union(
+            calendar.sparkSession.range(1).select(F.lit(ONLY_SERIES), F.lit(None))
+        )
+    spans = seasons.groupBy("series_id").agg(
         F.coalesce(F.lit(first_season), F.min("season")).alias("first"),
         F.coalesce(F.lit(last_season), F.max("season")).alias("last"),
     )
@@ -136,3 +142,17 @@ def race_schedule(
     )
     listed = calendar.groupBy(*RACE_SLOT).agg(F.min("sked_id").alias("sked_id"))
     return look_up(expected, listed, RACE_SLOT)
+
+
+def races_due(
+    calendar: DataFrame,
+    first_season: int | None = None,
+    last_season: int | None = None,
+    races_per_season: int = RACES_PER_SEASON,
+) -> DataFrame:
+    """The keys and dates of these seasons' listed races; without a calendar, of their schedule."""
+    if not calendar.isEmpty():
+        return select_seasons(calendar, first_season, last_season).select(*RACE_KEYS, "race_date")
+    schedule = race_schedule(calendar, first_season, last_season, races_per_season)
+    undated = F.lit(None).cast("string").alias("race_date")
+    return schedule.select(F.col("race_key").alias("sked_id"), *RACE_SLOT, undated)

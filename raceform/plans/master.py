@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raceform.operators.joins import look_up, suffix_clashes
-from raceform.operators.keyed import BATCH, in_batches
+from raceform.operators.keyed import BATCH, in_batches, keep_first
 from raceform.plans.versions import LOAD_COLUMNS, dedupe_two_keys, latest, load_order
 from raceform.schemas import (
     CAR_COLUMNS,
@@ -62,7 +62,14 @@ def join_race_enrichment(base: DataFrame, *tables: DataFrame | None) -> DataFram
 
 
 def join_track_meta(base: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Add the track's attributes by exact name; clashing columns get the suffix ``_track``."""
+    """Add the track's attributes by exact name; clashing columns get the suffix ``_track``.
+
+    A name can linger under a former id. Every load numbers its tracks from 1, so a name's lowest id
+    is its newest, and only that row counts.
+    """
+    if "track_id" in tracks.columns:
+        numbered = tracks.withColumn("_digits", F.length("track_id"))
+        tracks = keep_first(numbered, ["track_canonical"], ["_digits", "track_id"]).drop("_digits")
     keyed_base = base.withColumn("_name", F.col("track"))
     keyed_tracks = tracks.withColumn("_name", F.col("track_canonical"))
     return _enrich(keyed_base, keyed_tracks, ["_name"], "_track").drop("_name")

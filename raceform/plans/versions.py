@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raceform.operators.joins import join_on, look_up
-from raceform.operators.keyed import BATCH, keep_last
+from raceform.operators.keyed import BATCH, in_batches, keep_last, union_tables
 from raceform.schemas import FALLBACK_KEY, RESULT_KEY
 
 # These describe a row's arrival, not the race, and are left out of merged tables.
@@ -65,3 +65,18 @@ def superseded_rows(results: DataFrame) -> DataFrame:
     return losers(results, RESULT_KEY, "primary_key").unionByName(
         losers(latest(results), FALLBACK_KEY, "fallback_key")
     )
+
+
+def over_stored(new: DataFrame, stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Stack a job's ``new`` rows, in batches, over a ``stored`` input and its ``earlier`` output.
+
+    No earlier row is left out, so a later load may bring nothing but its own rows. Those that came
+    from an input yield to today's input, and those that the job made yield only to new ones.
+    """
+    stored = stored.withColumn("origin", F.lit("stored"))
+    if earlier is None:
+        return in_batches(stored, new)
+    was_given = F.col("origin") == "stored"
+    merged = in_batches(earlier.where(was_given), stored, earlier.where(~was_given), new)
+    # The empty table in front keeps the columns in the order of a first load.
+    return union_tables(stored.limit(0), merged)
