@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from raceform.functions.text import null_if_empty
+from raceform.functions.text import null_if_empty, to_number, trimmed
 from raceform.operators.ordered import Slices, with_running_totals
 from raceform.schemas import HEADER_ALIASES
 from raceform.sources.files import Location
@@ -51,7 +51,7 @@ def read_csv(
         schema = StructType([*schema, *(field for field in inferred if field.name in undeclared)])
     values = {name: null_if_empty(quoted(name)) for name in records.columns}
     if position and position not in records.columns:
-        records = with_file_position(records, position)
+        records = _numbered_records(records, position)
     return cast_declared(records.withColumns(values), schema)
 
 
@@ -59,7 +59,7 @@ def read_parquet(path: Location, schema: StructType, *, position: str | None = N
     """Read Parquet files by column name, with ``schema`` and ``position`` as in ``read_csv``."""
     rows = with_declared_names(path.spark.read.parquet(path.uri), schema)
     if position and position not in rows.columns:
-        rows = with_file_position(rows, position)
+        rows = _numbered(_with_places(rows, F.lit(0), F.col("_metadata.row_index")), position)
     return cast_declared(rows, schema)
 
 
@@ -74,19 +74,29 @@ def with_declared_names(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumnsRenamed(aliases) if aliases else rows
 
 
-def with_file_position(records: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1 without sorting them.
+def _with_places(scan: DataFrame, block: Column, seen: Column) -> DataFrame:
+    file = F.col("_metadata.file_path")
+    return scan.select("*", file.alias("_file"), block.alias("_block"), seen.alias("_seen"))
 
-    A task reads each block of a file in order, so a row's place is its distance from the block's
-    first row plus the sizes of all earlier blocks.
+
+def _numbered_records(records: DataFrame, name: str) -> DataFrame:
+    """Number the records of a text scan, in which a task reads each block of a file in order.
+
+    The running ids depend on how files are packed into tasks, which changes with the size of the
+    cluster. So they are stored once, and everything else is taken from that table.
     """
-    block = ("_file", "_block")
-    marked = records.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seen"),
+    block = F.col("_metadata.file_block_start")
+    return _numbered(
+        materialize(_with_places(records, block, F.monotonically_increasing_id())), name
     )
+
+
+def _numbered(marked: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 without sorting them, given ids that are consecutive within a block.
+
+    A row's place is its distance from its block's first row plus the sizes of all earlier blocks.
+    """
+    block = ("_file", "_block")
     blocks = marked.groupBy(*block).agg(F.min("_seen").alias("_first"), F.count("*").alias("_n"))
     blocks = with_running_totals(blocks, Slices((), block), ["_n"])
     shifts = blocks.select(*block, (F.col("_n_before") - F.col("_first") + 1).alias("_shift"))
@@ -122,6 +132,8 @@ def with_declared(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
+    if isinstance(target, DoubleType) and isinstance(source, StringType):
+        return to_number(trimmed(value))
     if isinstance(target, DoubleType):
         return F.nanvl(value.try_cast(target), F.lit(None))
     if isinstance(target, IntegralType) and isinstance(source, StringType):

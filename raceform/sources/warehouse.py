@@ -110,8 +110,12 @@ class Warehouse:
         return path
 
     def find(self, table: str) -> DataFrame:
-        """Any table that derives from results, such as the master or the features."""
-        return _with_implied_keys(read_table(self.locate(table), SCHEMAS["race_results"]))
+        """Any table that derives from results, such as the master or the features.
+
+        A file without ``row_id`` gets one from its order, so that its later rows are in force.
+        """
+        rows = read_table(self.locate(table), SCHEMAS["race_results"], position="row_id")
+        return _with_implied_keys(rows)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an output table in place of the earlier one, and return it as stored."""
