@@ -20,18 +20,27 @@ _DRIVER = ("driver_id", "driver", "team", "make", "start_pos")
 _POSTQUAL_ADDED = (*TARGETS, *FORM_FEATURES, *QUALIFYING_FEATURES, "start_bucket")
 PREQUAL_COLUMNS = (*RACE_KEYS, "race_date", "track_type", *_DRIVER, *TARGETS, *FORM_FEATURES)
 POSTQUAL_COLUMNS = (*RACE_KEYS, "race_date", *_DRIVER, "qual_speed", *_POSTQUAL_ADDED)
+_SOURCE_COLUMNS = {"row_id", "car_number", "finish_pos", "status", *PREQUAL_COLUMNS}
 
 
-def prequal_features(store: Warehouse, *, unknown_as_null: bool = False) -> DataFrame:
-    """The feature table over the current results, not yet computed."""
-    return features.prequal_features(store.current("race_results"), unknown_as_null=unknown_as_null)
+def _current(store: Warehouse, name: str, all_columns: bool) -> DataFrame:
+    rows = store.current(name)
+    return rows if all_columns else rows.select(*[c for c in rows.columns if c in _SOURCE_COLUMNS])
 
 
-def postqual_features(store: Warehouse) -> DataFrame:
-    """The after-qualifying feature table over current results and entries, not yet computed."""
+def prequal_features(
+    store: Warehouse, *, unknown_as_null: bool = False, all_columns: bool = False
+) -> DataFrame:
+    """The features over the current results, with ``PREQUAL_COLUMNS`` or ``all_columns``."""
+    results = _current(store, "race_results", all_columns)
+    return features.prequal_features(results, unknown_as_null=unknown_as_null)
+
+
+def postqual_features(store: Warehouse, *, all_columns: bool = False) -> DataFrame:
+    """The features over results and entries, with ``POSTQUAL_COLUMNS`` or ``all_columns``."""
     return features.postqual_features(
-        store.current("race_results"),
-        store.current("race_entries"),
+        _current(store, "race_results", all_columns),
+        _current(store, "race_entries", all_columns),
         store.current_if_any("race_qualifying"),
     )
 
@@ -49,24 +58,23 @@ def featurize(
     store = Warehouse(spark, data_dir, out_dir)
     rows = store.find(table)
     histories = features.driver_histories(rows)
-    built = features.featurize(
-        latest(rows), mode, unknown_as_null=unknown_as_null, histories=histories
-    )
+    in_force = latest(rows) if "sked_id" in rows.columns else rows
+    built = features.featurize(in_force, mode, unknown_as_null=unknown_as_null, histories=histories)
     return store.publish("features", canonical_sort(built))
 
 
 def featurize_prequal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every result with the form its driver brought to the race, in ``features_prequal``."""
     store = Warehouse(spark, data_dir, out_dir)
-    stored = store.publish("features_prequal", canonical_sort(prequal_features(store)))
-    return stored.select(*PREQUAL_COLUMNS)
+    built = canonical_sort(prequal_features(store, all_columns=True))
+    return store.publish("features_prequal", built).select(*PREQUAL_COLUMNS)
 
 
 def featurize_postqual(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store results and entries with race and qualifying form, in ``features_postqual``."""
     store = Warehouse(spark, data_dir, out_dir)
-    stored = store.publish("features_postqual", canonical_sort(postqual_features(store)))
-    return stored.select(*POSTQUAL_COLUMNS)
+    built = canonical_sort(postqual_features(store, all_columns=True))
+    return store.publish("features_postqual", built).select(*POSTQUAL_COLUMNS)
 
 
 def featurize_known_only(

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from raceform.operators.joins import look_up
 from raceform.operators.keyed import ascending, descending, top_per_key, union_tables
 from raceform.session import shuffle_partitions
+from raceform.sources.scratch import materialize
 
 # Groups of up to this many rows are never worth dividing among tasks.
 SMALL_GROUP_SETTING = "spark.raceform.smallGroupRows"
@@ -45,19 +45,23 @@ def sort_key(names: Sequence[str]) -> Column:
     return F.struct(*[part.alias(f"p{n}") for n, part in enumerate(parts)])
 
 
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(sort_key(keys))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Groups by ``keys``, sorted by ``order``, and the positions at which large ones are cut.
 
-    ``cuts`` are sort keys as JSON, in order, and ``cut_groups`` the hashes of their groups. There
-    are about four cuts per shuffle partition at most, however large the table. Without any, this
-    stands for groups that are small by construction.
+    ``cuts`` is a stored table of one row: the ``n_cuts`` sort keys in order, as ``positions``, and
+    the hashes of their ``groups``. There are about four cuts per shuffle partition at most, however
+    large the table. Without any, this stands for groups that are small by construction.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[str] = ()
-    cut_groups: Sequence[int] = ()
+    cuts: DataFrame | None = None
+    n_cuts: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
@@ -72,34 +76,34 @@ class Slices:
             return cls(keys, order)
         fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / share)
         stride = max(1, round(share * fraction / _SLICES_PER_TASK))
-        cuts = (
+        in_order = Window.partitionBy("group").orderBy("position")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cuts = materialize(
             rows.select(*keys, *order)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(sort_key(keys)).alias("group"))
-            .agg(F.collect_list(sort_key([*keys, *order])).alias("samples"))
-            .where(F.size("samples") > share * fraction)
-            .select("group", F.posexplode(F.sort_array("samples")).alias("n", "position"))
-            .where(F.col("n") % stride == stride - 1)
-            .coalesce(1)
-            .sortWithinPartitions("position")
-            .select("group", F.to_json("position").alias("position"))
-            .collect()
+            .select(_group_hash(keys).alias("group"), sort_key([*keys, *order]).alias("position"))
+            .withColumns({"n": F.row_number().over(in_order), "of": F.count("*").over(whole)})
+            .where((F.col("of") > share * fraction) & (F.col("n") % stride == 0))
+            .agg(
+                F.sort_array(F.collect_list("position")).alias("positions"),
+                F.collect_set("group").alias("groups"),
+            )
         )
-        return cls(keys, order, [cut.position for cut in cuts], sorted({cut.group for cut in cuts}))
+        return cls(keys, order, cuts, cuts.select(F.size("positions")).first()[0])
 
     def position(self) -> Column:
         return sort_key([*self.keys, *self.order])
 
-    def as_position(self, rows: DataFrame, as_json: str) -> Column:
-        """A constant that the positions of ``rows`` can be compared with."""
-        return F.from_json(F.lit(as_json), rows.select(self.position()).schema[0].dataType)
+    def _cut(self, number: Column | int) -> Column:
+        """One cut, or null beyond the last. As a subquery, the list stays out of the plan."""
+        return F.get(self.cuts.select("positions").scalar(), number)
 
     def only(self, rows: DataFrame, number: int) -> DataFrame:
         """The rows of one slice."""
         if number > 0:
-            rows = rows.where(self.position() >= self.as_position(rows, self.cuts[number - 1]))
-        if number < len(self.cuts):
-            rows = rows.where(self.position() < self.as_position(rows, self.cuts[number]))
+            rows = rows.where(self.position() >= self._cut(number - 1))
+        if number < self.n_cuts:
+            rows = rows.where(self.position() < self._cut(number))
         return rows
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -109,21 +113,21 @@ class Slices:
         Do not filter on the result: Spark would inline every step into the filter. Use ``only``.
         """
         rows = rows.withColumns({"_position": self.position(), SLICE: F.lit(0)})
-        cuts_type = ArrayType(rows.schema["_position"].dataType)
-        for power in reversed(range(len(self.cuts).bit_length())):
-            halfway = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{halfway}]"), cuts_type), SLICE)
-            passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
+        for power in reversed(range(self.n_cuts.bit_length())):
+            passed = self._cut(F.col(SLICE) + (2**power - 1)) <= F.col("_position")
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
         return rows.drop("_position")
 
     def of_cut_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are cut, with their ``SLICE``."""
-        return self.assign(rows.where(F.xxhash64(sort_key(self.keys)).isin(*self.cut_groups)))
+        groups = F.broadcast(self.cuts.select(F.explode("groups").alias("_group")))
+        return self.assign(
+            rows.join(groups, _group_hash(self.keys) == F.col("_group"), "left_semi")
+        )
 
     def with_windows(self, sliced: DataFrame, columns: WindowColumns) -> DataFrame:
         """Add columns over each group's rows within a slice."""
-        if not self.cuts:
+        if not self.n_cuts:
             whole_groups = Window.partitionBy(*self.keys).orderBy(*ascending(self.order))
             return sliced.withColumns(columns(whole_groups))
         # Dealing a group's slices out in turn loads the tasks more evenly than hashing them would.
@@ -151,7 +155,7 @@ def with_running_totals(rows: DataFrame, slices: Slices, counts: Sequence[str])
         }
 
     summed = slices.with_windows(slices.assign(rows), totals)
-    if slices.cuts:
+    if slices.n_cuts:
         # This table, which is windowed by whole groups and broadcast, has at most two rows per cut.
         across = totals(Window.partitionBy(*slices.keys).orderBy(SLICE), "_across")
         carried = (
@@ -193,7 +197,12 @@ class Trailing:
 
 
 def with_trailing(rows: DataFrame, slices: Slices, measures: Sequence[Trailing]) -> DataFrame:
-    """Add each measure, taken over the rows that directly precede a row in its group."""
+    """Add each measure, taken over the rows that directly precede a row in its group.
+
+    If any group is cut, ``rows`` is needed twice and is stored first, so pass no needless columns.
+    """
+    if slices.n_cuts:
+        rows = materialize(rows)
 
     def over(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -202,7 +211,7 @@ def with_trailing(rows: DataFrame, slices: Slices, measures: Sequence[Trailing])
         }
 
     sliced = slices.assign(rows).withColumn("_lent", F.lit(False))
-    if slices.cuts:
+    if slices.n_cuts:
         lent = _lend_last_rows(rows, slices, max(m.span for m in measures))
         needed = sorted({*slices.keys, *slices.order, *(m.source for m in measures)})
         sliced = union_tables(sliced, lent.select(*needed, SLICE, F.lit(True).alias("_lent")))

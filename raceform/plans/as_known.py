@@ -77,7 +77,7 @@ def _until_pushed_out(versions: DataFrame, count: int) -> DataFrame:
     contenders = top_per_key(versions, same_span, descending(HISTORY_ORDER), count, "_n").drop("_n")
     # Looking twice as far as needed keeps the end early where some of the next races came in late.
     next_races = (
-        Window.partitionBy("driver_id", F.isnull("until"))
+        Window.partitionBy("driver_id", "until")
         .orderBy(*ascending(HISTORY_ORDER))
         .rowsBetween(1, 2 * count)
     )

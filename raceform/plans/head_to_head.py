@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raceform.functions.racing import dnf_flag, flag, has_known_team
 from raceform.operators import pairs
-from raceform.operators.joins import look_up
+from raceform.operators.joins import join_on, look_up
 from raceform.operators.keyed import keep_first
 from raceform.operators.statistics import concordance
 from raceform.plans.versions import identified, latest
@@ -67,7 +67,7 @@ def build_h2h(
     absent = {"track_type", *SHARED_FLAGS.values()} - set(features.columns)
     features = features.select("*", *[F.lit("unknown").alias(name) for name in absent])
     eligible = h2h_eligible(features, include_dnfs)
-    drivers = eligible.select("sked_id", *context, "driver", *_side_columns(features))
+    drivers = materialize(eligible.select("sked_id", *context, "driver", *_side_columns(features)))
     return pairs.sample_pairs(drivers, ["sked_id"], "driver_id", pairs_per_race, seed).select(
         "sked_id",
         "pair_no",
@@ -111,6 +111,9 @@ def resolve_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
 
 def lookup_matchups(features: DataFrame, requests: DataFrame) -> DataFrame:
     """Resolve each request to model inputs, or say in ``outcome`` what was not found."""
+    narrow = features.select("sked_id", *RACE_SLOT, "race_date", "driver", *_side_columns(features))
+    asked = requests.select(*RACE_SLOT).distinct()
+    features = materialize(join_on(narrow, asked, RACE_SLOT, "left_semi"))
     resolved = resolve_requests(requests, name_index(features))
     pair_columns = resolved.drop("request_id", *RACE_SLOT, "found").columns
     races = features.select(*RACE_SLOT, F.lit(True).alias("has_rows")).dropna().distinct()
