@@ -24,7 +24,7 @@ INPUT_SETS = {
 
 def top10_weights(split: Split, inputs: Sequence[str] = RESULT_INPUTS) -> DataFrame:
     """The intercept and each input's weight and fill value; no rows without both classes."""
-    medians = usable_features(column_medians(split.train, inputs))
+    medians = usable_features(column_medians(split.train, inputs, split.end.n_rows))
     [model] = fit_logistic(split.train, [Problem(LABEL, medians)])
     weights = model.weights if isinstance(model, Logistic) else []
     terms = zip(["intercept", *medians], [None, *medians.values()], weights)

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raceform.errors import ModelInputError
-from raceform.operators.split import training_condition
+from raceform.operators.joins import look_up
+from raceform.operators.split import TrainingEnd
 from raceform.operators.statistics import column_medians
 from raceform.plans.features import FORM_FEATURES
 from raceform.plans.head_to_head import SHARED_FLAGS
-from raceform.schemas import CANONICAL_ORDER
+from raceform.schemas import CANONICAL_ORDER, RESULT_KEY
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +37,21 @@ def labelled_rows(rows: DataFrame, label: str = "target_finish") -> DataFrame:
     return rows.where(F.col(label).isNotNull())
 
 
+@dataclass(frozen=True)
+class TrainingRecord:
+    """What a model was trained on: where its split fell, and the ``keys`` of those rows."""
+
+    end: TrainingEnd
+    keys: DataFrame
+
+
 @dataclass(frozen=True)
 class Split:
     """Labelled rows, of which those that come first in ``order`` train and the others test."""
 
     rows: DataFrame
     order: Sequence[str]
+    end: TrainingEnd
     trains: Column
 
     @classmethod
@@ -50,7 +60,21 @@ class Split:
     ) -> "Split":
         """Split a stored or materialized table; it will be scanned many times."""
         rows = labelled_rows(table, label)
-        return cls(rows, order, training_condition(rows, order))
+        end = TrainingEnd.of(rows, order)
+        return cls(rows, order, end, end.condition(rows, order))
+
+    @classmethod
+    def as_trained(cls, table: DataFrame, record: TrainingRecord) -> "Split":
+        """Split today's results into those that a model trained on and those it has never seen.
+
+        Results are loaded late, so even a row from before the end of the training may be unseen.
+        """
+        trained = record.keys.select(*RESULT_KEY).distinct().withColumn("_trained", F.lit(True))
+        rows = look_up(labelled_rows(table), trained, RESULT_KEY)
+        return cls(rows, CANONICAL_ORDER, record.end, F.isnotnull("_trained"))
+
+    def record(self) -> TrainingRecord:
+        return TrainingRecord(self.end, self.train.select(*self.order))
 
     @property
     def train(self) -> DataFrame:
@@ -66,10 +90,10 @@ class Split:
 
     def learn_medians(self, inputs: Sequence[str]) -> Medians:
         """The training medians of the inputs that have any; fails if there is nothing to learn."""
-        medians = usable_features(column_medians(self.train, inputs))
+        medians = usable_features(column_medians(self.train, inputs, self.end.n_rows))
         if medians:
             return medians
-        if self.train.isEmpty():
+        if not self.end.n_rows:
             raise ModelInputError("training needs at least two labelled rows")
         raise ModelInputError("no input has a value in the training rows")
 

@@ -1,8 +1,8 @@
 """Fitted models: applying them to any table, saving and loading them."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any, Literal
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raceform.errors import ModelInputError
-from raceform.models.inputs import Medians, filled
-from raceform.session import side_by_side
+from raceform.models.inputs import Medians, TrainingRecord, filled
+from raceform.operators.split import TrainingEnd
 from raceform.sources.files import Location
 from raceform.sources.snapshots import latest_version, new_version
 
+log = logging.getLogger(__name__)
+
 Family = Literal["baseline", "boosted"]
 
 TREE_INPUTS = "_inputs"
@@ -48,6 +50,13 @@ class Constant:
 
     value: float
 
+    @classmethod
+    def for_one_class(cls, label: str, value: float) -> "Constant":
+        log.warning(
+            "%s has one class in the training rows, so its chance is always %g", label, value
+        )
+        return cls(float(value))
+
     def add_to(self, rows: DataFrame, name: str, medians: Medians) -> DataFrame:
         return rows.withColumn(name, F.lit(self.value))
 
@@ -64,32 +73,26 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Trees:
-    """The mean of one or more MLlib ensembles. A classifier gives the chance of class 1."""
+    """An MLlib forest or boosted ensemble. A classifier gives the chance of class 1."""
 
-    ensembles: Sequence[RandomForestRegressionModel | GBTRegressionModel | GBTClassificationModel]
+    ensemble: RandomForestRegressionModel | GBTRegressionModel | GBTClassificationModel
 
     def add_to(self, rows: DataFrame, name: str, medians: Medians) -> DataFrame:
-        summed = rows.withColumns({TREE_INPUTS: tree_vector(medians), name: F.lit(0.0)})
-        own_columns = set(summed.columns)
-        for ensemble in self.ensembles:
-            if isinstance(ensemble, GBTClassificationModel):
-                value = vector_to_array(F.col(ensemble.getProbabilityCol()))[1]
-            else:
-                value = F.col(ensemble.getPredictionCol())
-            summed = ensemble.transform(summed).withColumn(name, F.col(name) + value)
-            summed = summed.drop(*set(summed.columns) - own_columns)
-        return summed.withColumn(name, F.col(name) / len(self.ensembles)).drop(TREE_INPUTS)
+        if isinstance(self.ensemble, GBTClassificationModel):
+            value = vector_to_array(F.col(self.ensemble.getProbabilityCol()))[1]
+        else:
+            value = F.col(self.ensemble.getPredictionCol())
+        scored = self.ensemble.transform(rows.withColumn(TREE_INPUTS, tree_vector(medians)))
+        return scored.withColumn(name, value).drop(*set(scored.columns) - set(rows.columns))
 
     def save(self, folder: Location) -> dict[str, Any]:
-        """Store the ensembles, and return the arguments that ``load`` needs for them."""
-        saves = [partial(part.save, f"{folder}/{n}") for n, part in enumerate(self.ensembles)]
-        side_by_side(folder.spark, *saves)
-        return {"ensemble": type(self.ensembles[0]).__name__, "n_parts": len(self.ensembles)}
+        """Store the ensemble, and return the arguments that ``load`` needs for it."""
+        self.ensemble.save(folder.uri)
+        return {"ensemble": type(self.ensemble).__name__}
 
     @classmethod
-    def load(cls, folder: Location, ensemble: str, n_parts: int) -> "Trees":
-        loads = [partial(_ENSEMBLES[ensemble].load, f"{folder}/{n}") for n in range(n_parts)]
-        return cls(side_by_side(folder.spark, *loads))
+    def load(cls, folder: Location, ensemble: str) -> "Trees":
+        return cls(_ENSEMBLES[ensemble].load(folder.uri))
 
 
 Predictor = Constant | Logistic | Trees
@@ -102,6 +105,7 @@ class Models:
     family: Family
     medians: Medians
     predictors: Mapping[str, Predictor]
+    training: TrainingRecord
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add every prediction. Gaps count as the training median, but stay gaps in the table."""
@@ -113,8 +117,9 @@ class Models:
         return rows
 
     def save(self, folder: Location, metrics: Mapping[str, Any]) -> None:
-        """Store a new version: ``model.json``, ``metrics.json`` and a folder per tree ensemble."""
+        """Store a new version: ``model.json``, ``metrics.json``, the trees and training keys."""
         with new_version(folder) as version:
+            self.training.keys.write.parquet(f"{version.folder}/training_keys")
             described = {}
             for name, predictor in self.predictors.items():
                 if isinstance(predictor, Trees):
@@ -128,6 +133,7 @@ class Models:
                     "inputs": list(self.medians),
                     "medians": list(self.medians.values()),
                     "predictors": described,
+                    "split": asdict(self.training.end),
                 }
             )
 
@@ -144,4 +150,7 @@ class Models:
                 predictors[name] = Trees.load(version.folder / name, **facts)
             else:
                 predictors[name] = Logistic(**facts) if "weights" in facts else Constant(**facts)
-        return cls(saved["family"], dict(zip(saved["inputs"], saved["medians"])), predictors)
+        keys = folder.spark.read.parquet(f"{version.folder}/training_keys")
+        training = TrainingRecord(TrainingEnd(**saved["split"]), keys)
+        medians = dict(zip(saved["inputs"], saved["medians"]))
+        return cls(saved["family"], medians, predictors, training)

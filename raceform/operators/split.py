@@ -1,13 +1,14 @@
 """Cutting an ordered table into an earlier part for training and a later one for testing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raceform.operators.keyed import ascending
-from raceform.operators.ordered import SLICE, Slices, with_row_number
+from raceform.operators.ordered import SLICE, Slices, sort_key, with_row_number
 
 TRAIN_SHARE = 0.8
 
@@ -29,22 +30,40 @@ def ordered_split(rows: DataFrame, slices: Slices, share: float = TRAIN_SHARE) -
     )
 
 
-def training_condition(rows: DataFrame, order: Sequence[str], share: float = TRAIN_SHARE) -> Column:
-    """A filter for the rows that ``ordered_split`` lets train, found without sorting the table.
-
-    Counting the rows of each slice shows which slice the split falls in, and only that one is
-    sorted. Any number of scans can then tell the two parts apart without a shuffle.
-    """
-    places = rows.select(*order)
-    slices = Slices.of(places, [], order)
-    sizes = dict(slices.assign(places).groupBy(SLICE).count().collect())
-    to_go = int(_exact(share) * sum(sizes.values()))
-    if not to_go:
-        return F.lit(False)
-    for number in sorted(sizes):
-        if to_go <= sizes[number]:
-            break
-        to_go -= sizes[number]
-    in_order = slices.only(places, number).repartition(1).sortWithinPartitions(*ascending(order))
-    last = in_order.limit(to_go).agg(F.to_json(F.max(slices.position()))).first()[0]
-    return slices.position() <= slices.as_position(places, last)
+@dataclass(frozen=True)
+class TrainingEnd:
+    """How many rows ``ordered_split`` lets train, and the sort key of the last as JSON."""
+
+    n_rows: int
+    last: str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str], share: float = TRAIN_SHARE) -> "TrainingEnd":
+        """Find it without sorting the table.
+
+        Counting the rows of each slice shows which slice the split falls in, and only that one is
+        sorted.
+        """
+        places = rows.select(*order)
+        slices = Slices.of(places, [], order)
+        sizes = dict(slices.assign(places).groupBy(SLICE).count().collect())
+        n_rows = to_go = int(_exact(share) * sum(sizes.values()))
+        if not n_rows:
+            return cls(0, None)
+        for number in sorted(sizes):
+            if to_go <= sizes[number]:
+                break
+            to_go -= sizes[number]
+        in_order = slices.only(places, number).repartition(1).sortWithinPartitions(
+            *ascending(order)
+        )
+        return cls(
+            n_rows, in_order.limit(to_go).agg(F.to_json(F.max(slices.position()))).first()[0]
+        )
+
+    def condition(self, rows: DataFrame, order: Sequence[str]) -> Column:
+        """A filter for the training rows, which tells the two parts apart without a shuffle."""
+        if self.last is None:
+            return F.lit(False)
+        position = sort_key(order)
+        return position <= F.from_json(F.lit(self.last), rows.select(position).schema[0].dataType)

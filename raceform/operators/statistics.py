@@ -44,13 +44,13 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     )
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The ``exact_medians`` of a stored table as a whole, at a fraction of the shuffle.
+def column_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict[str, float | None]:
+    """The ``exact_medians`` of a whole stored table of ``n_rows``, at a fraction of the shuffle.
 
     A sample brackets each median. Values outside a bracket are counted as infinite, which leaves
     the median as it is, or else makes it infinite and so shows that the bracket missed.
     """
-    sample = rows.sample(min(1.0, _BRACKET_SAMPLE / max(1, rows.count())), seed=0)
+    sample = rows.sample(min(1.0, _BRACKET_SAMPLE / max(1, n_rows)), seed=0)
     narrowed = {
         name: F.when(F.col(name) < bracket[0], -math.inf)
         .when(F.col(name) > bracket[1], math.inf)

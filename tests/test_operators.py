@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from raceform.operators import keyed, metrics, ordered, pairs, split, statistics
 from raceform.operators.components import lowest_connected
+from raceform.operators.joins import look_up
 from raceform.operators.ordered import Slices, Trailing
+from raceform.operators.salting import look_up_salted
 from tests.support import assert_same_rows, values
 
 
@@ -50,7 +52,7 @@ def test_only_hot_groups_are_cut_and_their_slices_are_small(skewed, cut_small_gr
 @pytest.mark.parametrize("kept", ["true", "id % 23 = 0"], ids=["all", "short_and_empty_slices"])
 def test_sliced_windows_equal_plain_ones(skewed, cut_small_groups, keys, kept):
     slices, rows = Slices.of(skewed, keys, ["day", "id"]), skewed.where(kept)
-    assert slices.cuts
+    assert slices.n_cuts
     measures = [Trailing("mean", F.avg, "x", 3), Trailing("n", F.count, "id", 40)]
     ours = ordered.with_trailing(rows, slices, measures)
     ours = ordered.with_row_number(ours, slices, "at", "of")
@@ -77,7 +79,7 @@ def test_bracketed_medians_are_exact_even_if_the_bracket_misses(skewed, monkeypa
     monkeypatch.setattr(statistics, "_BRACKET", bracket)
     rows = skewed.withColumn("empty", F.lit(None).cast("int"))
     expected = {"x": rows.agg(F.median("x")).first()[0], "id": 449.5, "empty": None}
-    assert statistics.column_medians(rows, list(expected)) == expected
+    assert statistics.column_medians(rows, list(expected), rows.count()) == expected
 
 
 def test_concordance_counts_what_listing_all_pairs_would(skewed, cut_small_groups):
@@ -102,7 +104,9 @@ def test_binary_metrics_count_ties_half_and_need_both_classes(spark):
 @pytest.mark.parametrize(("n_rows", "n_train"), [(0, 0), (1, 0), (2, 1), (7, 5), (35, 28)])
 def test_the_first_four_fifths_train(spark, cut_small_groups, n_rows, n_train):
     rows = spark.range(n_rows)
-    assert values(rows.where(split.training_condition(rows, ["id"])), "id") == [*range(n_train)]
+    end = split.TrainingEnd.of(rows, ["id"])
+    assert end.n_rows == n_train
+    assert values(rows.where(end.condition(rows, ["id"])), "id") == [*range(n_train)]
 
 
 def members(spark, sizes):
@@ -156,3 +160,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     roots = lowest_connected(spark.createDataFrame(links, "one int, other int"))
     expected = {n: 0 for n in range(1, 100)} | {n: 200 for n in [*range(201, 260), 500]}
     assert values(roots, "node", "root") == sorted(expected.items())
+
+
+def test_a_salted_lookup_spreads_hot_keys_and_changes_no_row(skewed, cut_small_groups, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    sizes = skewed.where("NOT key <=> 'a'").groupBy("key").count()
+    found = look_up_salted(skewed, sizes, ["key"], "id", counted=skewed)
+    assert_same_rows(found, look_up(skewed, sizes, ["key"]))
+    tasks = Counter(key for key, _ in set(found.select("key", F.spark_partition_id()).collect()))
+    assert tasks["hot"] > 3 and tasks[None] > 2 and tasks["b"] == 1
