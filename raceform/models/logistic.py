@@ -17,7 +17,15 @@ from raceform.models.newton import Problem, fit_group, partition_sums
 from raceform.models.predictors import Constant, Logistic
 from raceform.operators.joins import join_on
 from raceform.operators.ordered import task_share
-from raceform.sources.scratch import materialize
+from raceform.sources.scratch import materialize, materialize_steps
+
+# About 30 MB of examples with a dozen inputs.
+WORKER_ROWS = 250_000
+
+_DESCENT = (
+    "key long, n_chunks long, trial array<double>, accepted array<double>, objective double, "
+    "done boolean"
+)
 
 
 def fit_logistic(rows: DataFrame, problems: Sequence[Problem]) -> list[Logistic | Constant]:
@@ -29,8 +37,7 @@ def fit_logistic(rows: DataFrame, problems: Sequence[Problem]) -> list[Logistic
     for n, sums in opening.items():
         n_rows, n_positive = sums[:2]
         if 0 < n_positive < n_rows:
-            start, _ = newton.newton_step(sums, np.zeros(len(problems[n].medians) + 1))
-            descents[n] = newton.Descent(start)
+            descents[n] = newton.Descent.opened(sums)
         else:
             constants[n] = float(n_positive > 0)
     for _ in range(newton.MAX_STEPS):
@@ -40,8 +47,10 @@ def fit_logistic(rows: DataFrame, problems: Sequence[Problem]) -> list[Logistic
         for n, sums in _sum_over(rows, trials).items():
             descents[n].observe(sums)
     return [
-        Logistic(descents[n].trial.tolist()) if n in descents else Constant(constants.get(n, 0.0))
-        for n in range(len(problems))
+        Logistic(descents[n].trial.tolist())
+        if n in descents
+        else Constant.for_one_class(problem.label, constants.get(n, 0.0))
+        for n, problem in enumerate(problems)
     ]
 
 
@@ -66,27 +75,58 @@ def fit_logistic_by_group(
 ) -> DataFrame:
     """One model per value of a ``long`` key, as a table of ``constant`` and ``weights``.
 
-    A null input counts as 0, so an input that a group lacks altogether gets no weight. Groups that
-    fit in one task's share are fitted there, all at once. Larger ones, of which there cannot be
-    more than there are shuffle partitions, are fitted across all tasks.
+    A null input counts as 0, so an input that a group lacks altogether gets no weight. No worker
+    holds more than about ``WORKER_ROWS`` rows: a group within that is fitted there at once, and a
+    larger one from the sums of its chunks. Both ways reach the same optimum.
     """
-    spark, zeros = rows.sparkSession, dict.fromkeys(inputs, 0.0)
-    rows = rows.select(key, label, *inputs)
+    spark, problem = rows.sparkSession, Problem(label, dict.fromkeys(inputs, 0.0))
+    rows = rows.select(F.col(key).alias("key"), label, *inputs)
     constant = F.when(F.min(label) == F.max(label), F.min(label).cast("double"))
-    groups = materialize(rows.groupBy(key).agg(F.count("*").alias("n"), constant.alias("constant")))
-    is_large = F.col("n") > task_share(spark, groups.agg(F.sum("n")).first()[0] or 0)
-    to_fit = groups.where(F.col("constant").isNull())
-
-    schema, whole_group = f"{key} long, weights array<double>", Problem(label, zeros)
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), constant.alias("constant"))
+    groups = materialize(groups)
+    chunk_rows = min(WORKER_ROWS, task_share(spark, groups.agg(F.sum("n")).first()[0] or 0))
+    n_chunks = F.ceil(F.col("n") / chunk_rows)
+    to_fit = groups.where(F.isnull("constant"))
     weights = (
-        join_on(rows, to_fit.where(~is_large).select(key), [key], "left_semi")
-        .groupBy(key)
-        .applyInArrow(lambda group: fit_group(whole_group, key, group), schema)
+        join_on(rows, to_fit.where(n_chunks == 1).select("key"), ["key"], "left_semi")
+        .groupBy("key")
+        .applyInArrow(lambda group: fit_group(problem, group), "key long, weights array<double>")
+    )
+    large = to_fit.where(n_chunks > 1).select("key", n_chunks.alias("n_chunks"))
+    if not large.isEmpty():
+        weights = weights.union(
+            materialize_steps(spark, lambda: _fit_in_chunks(rows, large, problem))
+        )
+    fitted = groups.select("key", "constant").join(weights, "key", "left")
+    return fitted.withColumnRenamed("key", key)
+
+
+def _fit_in_chunks(rows: DataFrame, groups: DataFrame, problem: Problem) -> DataFrame:
+    """Take Newton steps for any number of large groups, whose descents are rows of a table."""
+    chunk = ("key", "chunk")
+    dealt = materialize(
+        join_on(rows, groups, ["key"], "inner")
+        .withColumn("chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_chunks"))
+        .drop("n_chunks")
     )
-    large = [group[key] for group in to_fit.where(is_large).collect()]
-    if large:
-        problems = [Problem(label, zeros, (key, value, value)) for value in large]
-        fitted = fit_logistic(rows.where(F.col(key).isin(large)), problems)
-        spread = [(value, model.weights) for value, model in zip(large, fitted)]
-        weights = weights.union(spark.createDataFrame(spread, schema))
-    return groups.select(key, "constant").join(weights, key, "left")
+    states = groups.withColumns({"trial": F.lit(None).cast("array<double>"), "done": F.lit(False)})
+    for _ in range(newton.MAX_STEPS):
+        going = states.where(~F.col("done"))
+        if going.isEmpty():
+            break
+        trials = going.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+        sums = (
+            dealt.groupBy(*chunk)
+            .cogroup(trials.groupBy(*chunk))
+            .applyInArrow(
+                lambda own, trial: newton.chunk_sums(problem, own, trial),
+                "key long, place long, sum double",
+            )
+            .groupBy("key", "place")
+            .agg(F.sum("sum").alias("sum"))
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "sum")))["sum"].alias("sums"))
+        )
+        observed = states.join(sums, "key", "left").mapInArrow(newton.step_groups, _DESCENT)
+        states = materialize(observed)
+    return states.select("key", F.col("trial").alias("weights"))

@@ -5,6 +5,7 @@ intercept and is not penalised. Sums over rows travel as one flat vector, so Spa
 the number of rows and of positives, the loss, its gradient and its Hessian.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -44,25 +45,32 @@ class Problem:
         return x, np.asarray(rows[self.label], dtype=float)
 
 
+@dataclass
 class Descent:
     """Newton's method with step halving. Give it the sums at ``trial`` until it is ``done``."""
 
-    def __init__(self, start: np.ndarray):
-        self.trial = self._accepted = start
-        self._objective = np.inf
-        self.done = False
+    trial: np.ndarray
+    accepted: np.ndarray
+    objective: float = np.inf
+    done: bool = False
+
+    @classmethod
+    def opened(cls, sums: np.ndarray) -> "Descent":
+        """Start where the total of the ``opening_sums`` points."""
+        start, _ = newton_step(sums, np.zeros(math.isqrt(len(sums) - 3)))
+        return cls(start, start)
 
     def observe(self, sums: np.ndarray) -> None:
         n_rows, _, loss = sums[:3]
         objective = loss + self.trial[1:] @ self.trial[1:] / 2
-        if objective > self._objective:
-            self.trial = (self.trial + self._accepted) / 2
+        if objective > self.objective:
+            self.trial = (self.trial + self.accepted) / 2
         elif objective > n_rows * np.log(2) and self.trial.any():
             # A start that is worse than knowing nothing.
             self.trial = np.zeros_like(self.trial)
         else:
             step, promise = newton_step(sums, self.trial)
-            self._accepted, self._objective = self.trial, objective
+            self.accepted, self.objective = self.trial, objective
             self.trial = self.trial + step
             self.done = promise < _TOLERANCE * max(objective, 1)
 
@@ -86,7 +94,7 @@ def sums_at(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The optimal weights for rows that are all at hand."""
-    descent = Descent(np.zeros(x.shape[1]))
+    descent = Descent(np.zeros(x.shape[1]), np.zeros(x.shape[1]))
     for _ in range(MAX_STEPS):
         descent.observe(sums_at(x, y, descent.trial))
         if descent.done:
@@ -122,7 +130,31 @@ def partition_sums(
         yield pa.record_batch({"problem": np.full(len(sums), number), "place": places, "sum": sums})
 
 
-def fit_group(problem: Problem, key: str, rows: pa.Table) -> pa.Table:
+def fit_group(problem: Problem, rows: pa.Table) -> pa.Table:
     """One small group's key and weights."""
-    weights = fit(*problem.examples(rows))
-    return pa.table({key: rows[key][:1], "weights": [weights]})
+    return pa.table({"key": rows["key"][:1], "weights": [fit(*problem.examples(rows))]})
+
+
+def chunk_sums(problem: Problem, rows: pa.Table, trials: pa.Table) -> pa.Table:
+    """A chunk's sums at its group's trial: opening sums if that is null, and none without one."""
+    sums = np.zeros(0)
+    if rows.num_rows and trials.num_rows:
+        (x, y), weights = problem.examples(rows), trials["trial"][0].as_py()
+        sums = opening_sums(x, y) if weights is None else sums_at(x, y, np.array(weights))
+    keys = rows["key"].take(np.zeros(len(sums), int))
+    return pa.table({"key": keys, "place": np.arange(len(sums)), "sum": sums})
+
+
+def step_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each group's descent on by its ``sums``. One without sums has ended."""
+    for state in (state for batch in batches for state in batch.to_pylist()):
+        sums = np.array(state["sums"] or [])
+        if state["trial"] is None:
+            descent = Descent.opened(sums)
+        else:
+            points = np.array(state["trial"]), np.array(state["accepted"])
+            descent = Descent(*points, state["objective"], state["done"])
+            if not descent.done:
+                descent.observe(sums)
+        own = {"key": state["key"], "n_chunks": state["n_chunks"]}
+        yield pa.RecordBatch.from_pylist([own | vars(descent)])

@@ -65,7 +65,11 @@ def test_input_sets_are_measured_on_the_same_rows(spark, tiny_dir):
         assert ours[name] == pytest.approx(expected, abs=1e-4)
 
 
-def test_each_series_gets_its_own_optimum_whatever_its_size(spark, tmp_path, cut_small_groups):
+@pytest.mark.parametrize("worker_rows", [10, 250_000])
+def test_each_series_gets_its_own_optimum_whatever_its_size(
+    spark, tmp_path, cut_small_groups, monkeypatch, worker_rows
+):
+    monkeypatch.setattr("raceform.models.logistic.WORKER_ROWS", worker_rows)
     results = messy_tables(seed=2)["race_results"]
     # A series of one row, one in which all finish in the top 10, and one without any input.
     finishes = {7: [1], 8: [1, 2, 3, 4, 30], 9: [1, 20, 20, 20, 1]}
