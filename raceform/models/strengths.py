@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from raceform.errors import RaceformError
 from raceform.models import duels
-from raceform.operators.joins import join_on
-from raceform.operators.layout import use_all_cores
+from raceform.operators.joins import join_on, look_up
 from raceform.operators.statistics import tally
-from raceform.sources.scratch import materialize
+from raceform.session import shuffle_partitions
+from raceform.sources.scratch import materialize, succession
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,10 @@ MAX_STEPS = 1000
 # How many past steps are mixed into the next (Anderson acceleration).
 _MEMORY = 6
 
+# A driver with more starts than this is spread over several join keys.
+_STARTS_PER_SALT = 10_000
+_SEAT = ["driver_id", "salt"]
+
 
 def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per driver with a duel: ``n_duels``, ``n_wins`` and ``strength``."""
@@ -40,18 +44,51 @@ def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     starts = materialize(
         join_on(finishers, places.where(rivals > 0), ["sked_id", "finish_pos"], "inner")
     )
-    drivers = starts.groupBy("driver_id").agg(
-        F.sum(rivals).alias("n_duels"),
-        F.sum(rivals - F.col("n_before")).alias("n_wins"),
-        F.count_if(F.col("n") == 1).alias("n_untied"),
+    drivers = materialize(
+        starts.groupBy("driver_id").agg(
+            F.sum(rivals).alias("n_duels"),
+            F.sum(rivals - F.col("n_before")).alias("n_wins"),
+            F.count_if(F.col("n") == 1).alias("n_untied"),
+            F.ceil(F.count("*") / _STARTS_PER_SALT).alias("n_salts"),
+            F.when(F.count("*") == 1, F.min("sked_id")).alias("only_race"),
+        )
     )
-    # A driver meets the whole field of a race, less the field of those who share their place.
-    whole = starts.select("driver_id", "sked_id", F.lit(False), F.lit(0.0))
-    tied = starts.where(F.col("n") > 1).select("driver_id", "sked_id", F.lit(True), "finish_pos")
-    fields = materialize(use_all_cores(whole.union(tied).toDF("driver_id", *duels.FIELD)))
-    log_odds = F.log((F.col("n_wins") + 1) / (F.col("n_duels") - F.col("n_wins") + 1))
-    drivers = materialize(drivers.withColumn("strength", log_odds))
-    return _solve(drivers, fields, tolerance).select("driver_id", "n_duels", "n_wins", "strength")
+    fields = _fields(starts, drivers).persist()
+    try:
+        solved = _solve(_with_first_guess(drivers), fields, tolerance)
+    finally:
+        fields.unpersist()
+    return solved.select("driver_id", "n_duels", "n_wins", "strength")
+
+
+def _fields(starts: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Who is in which field, laid out once for the join with every step's strengths.
+
+    A driver meets the whole field of a race, less the field of those who share their place.
+    """
+    salted = look_up(starts, drivers.select("driver_id", "n_salts"), ["driver_id"])
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64("sked_id"), "n_salts"))
+    whole = salted.select(*_SEAT, "sked_id", F.lit(False), F.lit(0.0))
+    tied = salted.where(F.col("n") > 1).select(*_SEAT, "sked_id", F.lit(True), "finish_pos")
+    fields = whole.union(tied).toDF(*_SEAT, *duels.FIELD)
+    n_tasks = shuffle_partitions(starts.sparkSession)
+    return fields.repartition(n_tasks, *_SEAT).sortWithinPartitions(*_SEAT)
+
+
+def _with_first_guess(drivers: DataFrame) -> DataFrame:
+    """Start from the log-odds of winning, or farther out for the one-off entrants of a large race.
+
+    Nothing ever contradicts the order of such entrants, so n of them spread until the penalty holds
+    them: to a parabolic density of radius (n * pi**2 / 4) ** (1 / 3). Single steps would take long
+    to carry them there, since each driver can only move away from their neighbours.
+    """
+    one_offs = drivers.where(F.isnotnull("only_race")).groupBy("only_race").count()
+    share = (F.col("n_wins") + 1) / (F.col("n_duels") + 2)
+    log_odds = F.log(share / (1 - share))
+    spread_out = F.cbrt(F.col("count") * np.pi**2 / 4) * 2 * F.sin(F.asin(2 * share - 1) / 3)
+    guess = F.when(F.abs(spread_out) > F.abs(log_odds), spread_out).otherwise(log_odds)
+    guessed = look_up(drivers, one_offs, ["only_race"]).withColumn("strength", guess)
+    return materialize(guessed.drop("only_race", "count"))
 
 
 def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame:
@@ -60,35 +97,44 @@ def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame
     Whenever mixing the recent steps stops helping, it starts afresh with shorter ones.
     """
     grid_error = tolerance / 5
+    nothing = F.array().cast("array<double>")
+    drivers = drivers.withColumns({"errors": nothing, "targets": nothing})
+    spread = drivers.agg(F.max("strength") - F.min("strength")).first()[0] or 0.0
+    n_kept, damping, best, since_best = 0, 1.0, np.inf, 0
+    with succession(drivers.sparkSession) as advance:
+        for _ in range(MAX_STEPS):
+            salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+            members = fields.join(drivers.select("driver_id", salts, "strength"), _SEAT).persist()
+            expected = drivers.join(duels.expected_wins(members, spread, grid_error), "driver_id")
+            drivers = advance(_with_step(expected, n_kept, damping))
+            members.unpersist()
+            error, spread, mix = _take_stock(drivers, n_kept + 1, tolerance)
+            log.info("largest imbalance per duel: %.5f", error)
+            if error <= tolerance - grid_error:
+                return materialize(drivers)
+            best, since_best = (error, 0) if error < best else (best, since_best + 1)
+            n_kept = min(n_kept + 1, _MEMORY - 1)
+            if since_best == 2 * _MEMORY:
+                mix, n_kept, damping, best, since_best = [1.0], 0, damping / 2, np.inf, 0
+            mixed = sum(F.col("targets")[n] * share for n, share in enumerate(mix))
+            drivers = drivers.withColumn("strength", mixed)
+    raise RaceformError(f"the strengths did not settle within {MAX_STEPS} steps")
+
+
+def _with_step(drivers: DataFrame, n_kept: int, damping: float) -> DataFrame:
+    """Put each driver's error, and where a step would take them, before the last ``n_kept``."""
     # A driver who shares a place with nobody has met themselves, in an even match that is void.
     expected_wins = F.col("expected_wins") - F.col("n_untied") / 2
     variance = F.greatest(F.col("variance") - F.col("n_untied") / 4, F.lit(0))
     imbalance = F.col("n_wins") - expected_wins - F.col("strength")
-    step = F.greatest(F.lit(-1), F.least(F.lit(1), imbalance / (variance + 1)))
-    nothing = F.array().cast("array<double>")
-    drivers = drivers.withColumns({"errors": nothing, "targets": nothing})
-    n_kept, damping, spread, best, since_best = 0, 1.0, 0.0, np.inf, 0
-    for _ in range(MAX_STEPS):
-        newest = {
-            "errors": imbalance / (F.col("n_duels") + 1),
-            "targets": F.col("strength") + damping * step,
-        }
-        memory = {c: F.array_prepend(F.slice(c, 1, n_kept), value) for c, value in newest.items()}
-        members = join_on(fields, drivers.select("driver_id", "strength"), ["driver_id"], "inner")
-        expectations = duels.expected_wins(members, spread, grid_error)
-        stepped = drivers.join(expectations, "driver_id").withColumns(memory)
-        drivers = materialize(stepped.drop("expected_wins", "variance"))
-        error, spread, mix = _take_stock(drivers, n_kept + 1, tolerance)
-        log.info("largest imbalance per duel: %.5f", error)
-        if error <= tolerance - grid_error:
-            return drivers
-        best, since_best = (error, 0) if error < best else (best, since_best + 1)
-        n_kept = min(n_kept + 1, _MEMORY - 1)
-        if since_best == 2 * _MEMORY:
-            mix, n_kept, damping, best, since_best = [1.0], 0, damping / 2, np.inf, 0
-        mixed = sum(F.col("targets")[n] * share for n, share in enumerate(mix))
-        drivers = drivers.withColumn("strength", mixed)
-    raise RaceformError(f"the strengths did not settle within {MAX_STEPS} steps")
+    reach = 1 + F.abs("strength") / 2
+    step = F.greatest(-reach, F.least(reach, imbalance / (variance + 1)))
+    newest = {
+        "errors": imbalance / (F.col("n_duels") + 1),
+        "targets": F.col("strength") + damping * step,
+    }
+    memory = {c: F.array_prepend(F.slice(c, 1, n_kept), value) for c, value in newest.items()}
+    return drivers.withColumns(memory).drop("expected_wins", "variance")
 
 
 def _take_stock(
