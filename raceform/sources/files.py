@@ -18,6 +18,7 @@ class Location:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
+        self._made_here = False
 
     def __str__(self) -> str:
         return self.uri
@@ -33,6 +34,7 @@ class Location:
         return self._fs.exists(self._path)
 
     def make_folder(self) -> None:
+        self._made_here = self._made_here or not self.exists()
         self._fs.mkdirs(self._path)
 
     def names(self, pattern: str = "*") -> list[str]:
@@ -65,7 +67,13 @@ class Location:
         try:
             yield folder
         finally:
-            folder._fs.delete(folder._path, True)
+            folder.remove_own()
+
+    def remove_own(self) -> None:
+        """Remove a folder that this very object has made, with all that it holds."""
+        if not self._made_here:
+            raise PermissionError(f"{self} was not made by this run")
+        self._fs.delete(self._path, True)
 
     def move_into(self, folder: "Location") -> None:
         folder.make_folder()

@@ -40,14 +40,16 @@ def _version_folder(folder: Location, number: int) -> Location:
     return folder / f"v{number:06d}"
 
 
+def committed_version(folder: Location, number: int) -> Version | None:
+    candidate = _version_folder(folder, number)
+    commit = candidate / COMMIT_FILE
+    return Version(candidate, commit.read_json()) if commit.exists() else None
+
+
 def latest_version(folder: Location) -> Version | None:
     """The newest committed version, passing over any that a stopped job left unfinished."""
-    for number in reversed(_numbers(folder)):
-        candidate = _version_folder(folder, number)
-        commit = candidate / COMMIT_FILE
-        if commit.exists():
-            return Version(candidate, commit.read_json())
-    return None
+    versions = (committed_version(folder, number) for number in reversed(_numbers(folder)))
+    return next((version for version in versions if version), None)
 
 
 @contextmanager

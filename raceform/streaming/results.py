@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from raceform.functions.dates import to_race_date, utc_date
-from raceform.operators.keyed import keep_last
+from raceform.operators.joins import look_up
+from raceform.operators.keyed import descending, keep_last, top_per_key, upsert
 from raceform.operators.layout import use_all_cores
+from raceform.operators.ordered import sort_key
 from raceform.plans.features import HISTORY_ORDER, finish_targets, with_real_dates
 from raceform.plans.form import closing_form
 from raceform.plans.pages import PARSED_COLUMNS, barren_pages, parse_pages
 from raceform.plans.versions import identified, latest
 from raceform.schemas import CAR_COLUMNS, RESULT_KEY
 from raceform.session import side_by_side
+from raceform.sources.buckets import Bucketing
+from raceform.sources.scratch import materialize
 from raceform.sources.warehouse import Warehouse
 from raceform.streaming.feeds import REPLAY, Feed, run_stream
-from raceform.streaming.tables import StreamTable, newest_by
+from raceform.streaming.tables import StreamTable, into, newest_by
 
 FORM_SPAN = 10
+KEPT_RACES = 2 * FORM_SPAN
 
 # A result that is loaded more than this many days after its race is late.
 LATE_AFTER_DAYS = 7
@@ -92,33 +97,61 @@ def stream_results_upsert(
     return table.read()
 
 
+def _recent_races(outcomes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per driver, their latest ``races``, after merging these outcomes into the ``known`` ones.
+
+    The list holds all of a driver's races from the position ``floor`` on, or all if that is null.
+    """
+    race, position = F.struct(*outcomes.columns), sort_key(HISTORY_ORDER)
+    if known is None:
+        outcomes = outcomes.withColumn("floor", F.when(F.lit(False), position))
+    else:
+        outcomes = latest(outcomes.unionByName(known.select(F.inline("races"))))
+        outcomes = look_up(outcomes, known.select("driver_id", "floor"), ["driver_id"])
+    recent = top_per_key(outcomes, ["driver_id"], descending(HISTORY_ORDER), KEPT_RACES, "age")
+    complete = F.isnull("floor") | (position >= F.col("floor"))
+    floor = F.greatest("floor", F.when(F.col("age") == KEPT_RACES, position))
+    return recent.groupBy("driver_id").agg(
+        F.collect_list(F.when(complete, race)).alias("races"), F.max(floor).alias("floor")
+    )
+
+
 def stream_driver_form(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Keep each driver's form over their last ten races in ``live_driver_form``.
 
-    A correction can move a race back in time and bring an older one into the ten again, so every
-    outcome is kept, in ``live_outcomes``. A batch recomputes only its own drivers.
+    A batch reads only its own races from ``live_outcomes``, and its own drivers' last twenty. The
+    spare ten are for corrections, which can move a race back in time and bring an older one into
+    the form again. Only a driver who runs out of spares has their whole career read.
     """
     store = Warehouse(spark, data_dir, out_dir)
-    history = StreamTable(store.outputs / "live_outcomes", latest)
-    form = StreamTable(store.outputs / "live_driver_form", newest_by("driver_id"))
-
-    def update(outcomes: DataFrame, batch_id: int) -> None:
-        history.add(outcomes, batch_id)
-        careers = history.read(batch_id + 1, only=outcomes.select("driver_id").distinct())
-        current = closing_form(careers, [FORM_SPAN])
-        form.add(current.withColumn("n_recent", F.col("n_recent").cast("int")), batch_id)
+    history = StreamTable(store.outputs / "live_outcomes", latest, Bucketing(["sked_id"]))
+    by_driver = newest_by("driver_id"), Bucketing(["driver_id"])
+    form = StreamTable(store.outputs / "live_driver_form", *by_driver)
+
+    def update(arrived: DataFrame, batch_id: int) -> DataFrame:
+        history.add(arrived, batch_id)
+        known = form.read(only=arrived.select("driver_id")) if batch_id else None
+        recent = materialize(_recent_races(history.read(only=arrived.select(*RESULT_KEY)), known))
+        spent = recent.where(F.isnotnull("floor") & (F.size("races") < FORM_SPAN))
+        if not spent.isEmpty():
+            careers = history.read(only=spent.select("driver_id"))
+            recent = materialize(upsert(recent, _recent_races(careers), ["driver_id"]))
+        current = closing_form(recent.select(F.inline("races")), [FORM_SPAN]).join(
+            recent, "driver_id"
+        )
+        return current.withColumn("n_recent", F.col("n_recent").cast("int"))
 
     def stream(results: DataFrame) -> DataStreamWriter:
         dated = with_real_dates(identified(results)).where(F.col("race_date").isNotNull())
         outcomes = finish_targets(dated).select(
             "row_id", "driver_id", *HISTORY_ORDER, "target_finish", "target_top10", "target_dnf"
         )
-        return outcomes.writeStream.foreachBatch(update)
+        return outcomes.writeStream.foreachBatch(into(form, update))
 
     run_stream(store, "driver_form", stream, ["race_results"], feed)
-    return form.read()
+    return form.read().drop("races", "floor")
 
 
 def load_quality(results: DataFrame) -> DataFrame:

@@ -40,6 +40,31 @@ def test_csv_input_is_matched_by_name_and_numbered_in_file_order(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_positions_hold_when_the_cluster_changes_its_size(spark, tmp_path, configure, form):
+    path = Location(spark, tmp_path / f"numbers.{form}")
+    spark.range(1, 2001, numPartitions=12).write.save(path.uri, form, header=True)
+    configure("spark.sql.leafNodeDefaultParallelism", "2")
+    rows = read_table(path, position="place")
+    configure("spark.sql.leafNodeDefaultParallelism", "12")
+    assert values(rows, "place", "id") == [(n, n) for n in range(1, 2001)]
+
+
+def test_text_with_a_type_suffix_is_no_number(spark, tmp_path):
+    (tmp_path / "race_results.csv").write_text("Finish\n5d\n1f\nInfinity\n 3 \n1e1\n")
+    rows = Warehouse(spark, str(tmp_path)).given("race_results")
+    assert values(rows, "row_id", "finish_pos") == list(enumerate([None, None, None, 3.0, 10.0], 1))
+
+
+def test_a_corrected_result_in_a_csv_gives_one_feature_row(spark, tmp_path):
+    (tmp_path / "season.csv").write_text(
+        "sked_id,year,season_race_num,race_date,Driver,Finish\n"
+        "1,2024,1,2024-03-01,Ann,30\n2,2024,2,2024-03-08,Ann,5\n1,2024,1,2024-03-01,Ann,3\n"
+    )
+    built = features.featurize(spark, str(tmp_path), table="season")
+    assert values(built, "target_finish", "drv_finish_mean_5") == [(3.0, None), (5.0, 3.0)]
+
+
 @pytest.mark.parametrize("content", [None, "", "sked_id,driver\n"])
 def test_absent_and_empty_files_are_empty_tables(spark, tmp_path, content):
     if content is not None:
@@ -59,7 +84,7 @@ def test_export_in_several_files_replaces_the_earlier_one(
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     storage.export_results_csv(spark, tiny_dir, out_dir)
     exported = storage.export_results_csv(spark, messy_dir, out_dir)
-    assert len(exported.inputFiles()) > 1
+    assert len(list(Path(out_dir).glob("results_csv/v000002/*.csv"))) > 1
     assert_same_rows(exported, stated(messy_dir, "export_results_csv"))
 
 
@@ -124,3 +149,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RaceformError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_loops_and_steps_leave_only_their_result(spark):
+    def exists(rows):
+        return all(Location(spark, file).exists() for file in rows.inputFiles())
+
+    with scratch.succession(spark) as advance:
+        first = advance(spark.range(3))
+        second = advance(first.union(first))
+        assert not exists(first)
+        result = scratch.materialize_steps(spark, lambda: scratch.materialize(second))
+    assert not exists(second) and result.count() == 6
+
+
+def test_a_folder_that_was_given_is_never_removed(spark, tmp_path):
+    given = Location(spark, tmp_path)
+    given.make_folder()
+    with pytest.raises(PermissionError):
+        given.remove_own()
