@@ -33,6 +33,7 @@ _REACHES = (2, None)
 # Lines of this many tokens would fill a single word of parity bits, and get four.
 _LONG_LINE_TOKENS = 72
 _QUARTERS = ("parity_1", "parity_2", "parity_3")
+_DIGEST = ("digest_1", "digest_2")
 _OUTLINE = ("size", "parity", *_QUARTERS)
 
 
@@ -91,8 +92,8 @@ class _Bounds:
             return unshared.cast("long") * (self.of + self.least) <= allowed
 
         return (
-            (F.least(*sizes) * self.of >= F.greatest(*sizes) * self.least)
-            & few(F.bit_count(all_tokens))
+            few(F.bit_count(all_tokens))
+            & (F.least(*sizes) * self.of >= F.greatest(*sizes) * self.least)
             & ((F.least(*sizes) < _LONG_LINE_TOKENS) | few(sum(map(F.bit_count, quarters))))
         )
 
@@ -139,18 +140,20 @@ def _tokens(line: Column | str) -> Column:
 def _standing_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """Per ``doc``, the numbers of the lines with tokens that match no earlier line."""
     lines = materialize(_distinct_lines(texts, bounds))
-    postings = materialize(_postings_with_candidates(lines, bounds))
-    suspects = lines.select("id", "place").join(postings, "id", "left_semi")
-    suspects = materialize(_with_wording(suspects, texts))
-    postings = postings.join(suspects.select("id", "place"), "id")
-    matched, earliest = lines.select("id").limit(0), [F.asc("place")]
+    suspects = materialize(_with_shared_tokens(lines, bounds))
+    wordings = materialize(_with_wording(suspects, texts))
+    matched, asked = lines.select("id").limit(0), _postings(suspects)
     for reach in _REACHES:
-        asking = postings.join(matched, "id", "left_anti")
-        asked = top_per_key(postings, ["token"], earliest, reach, "n") if reach else postings
-        pairs = _candidate_pairs(asking, asked, bounds)
-        matched = matched.union(materialize(_verified(pairs, suspects, bounds)))
-    standing = lines.join(matched, "id", "left_anti").select("place.doc", "place.number")
-    return standing.groupBy("doc").agg(F.collect_list("number").alias("standing"))
+        asking = _postings(suspects.join(matched, "id", "left_anti"))
+        met = top_per_key(asked, ["token"], [F.asc("place")], reach, "n") if reach else asked
+        pairs = _candidate_pairs(asking, met, bounds)
+        matched = matched.union(materialize(_verified(pairs, wordings, bounds)))
+    return _per_document(lines.join(matched, "id", "left_anti"), F.col("place.number"), "standing")
+
+
+def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    lists = lines.groupBy("place.text_hash", "place.id").agg(F.collect_list(value).alias(name))
+    return lists.select(F.struct("id", "text_hash").alias("doc"), name)
 
 
 def _slot(token_hash: Column) -> Column:
@@ -175,7 +178,8 @@ def _parity(tokens: Column, quarter: int | None = None) -> Column:
     """64 bits, of which each token flips one; or each token of one quarter of all hashes."""
 
     def flip(bits: Column, token: Column) -> Column:
-        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
+        bit = token.bitwiseAND(63).cast("int")
+        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
         if quarter is None:
             return flipped
         return F.when(token.bitwiseAND(3 << 6) == quarter << 6, flipped).otherwise(bits)
@@ -187,51 +191,63 @@ def _distinct_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """The first of each set of equal lines: an ``id``, its ``place``, outline and ``prefix``."""
 
     def by_rarity(token_hash: Column) -> Column:
-        level = F.get("levels", _slot(token_hash)).cast("long")
-        return F.shiftleft(level, 32) + token_hash
+        level = F.coalesce(F.get("levels", _slot(token_hash)), F.lit(0).cast("byte"))
+        return F.shiftleft(level.cast("long"), 32) + token_hash
 
-    hashes, size = F.col("hashes"), F.size("hashes")
+    hashes = F.transform(_tokens("line"), lambda token: F.hash(token))
     rarest_first = F.sort_array(F.transform(hashes, by_rarity))
+    tokens, size = F.col("tokens"), F.size("tokens")
     lines = (
         texts.select("doc", F.posexplode(F.split(_folded_text(), "\n")).alias("number", "line"))
         .where(F.ltrim("line") != "")
-        .withColumn("hashes", F.transform(_tokens("line"), lambda token: F.hash(token)))
+        # Used once and at once, the levels are inlined. Otherwise every row would get a copy.
         .withColumn("levels", _rarity_levels(texts))
+        .select("doc", "number", "line", rarest_first.alias("tokens"))
         .select(
-            F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest"),
-            F.struct(F.isnull("doc.id").alias("nameless"), "doc", "number").alias("place"),
-            F.slice(rarest_first, 1, bounds.prefix_size(size)).alias("prefix"),
+            *[F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST],
+            F.struct(F.isnull("doc.id").alias("nameless"), "doc.*", "number").alias("place"),
+            F.slice(tokens, 1, bounds.prefix_size(size)).alias("prefix"),
             size.alias("size"),
-            _parity(hashes).alias("parity"),
+            _parity(tokens).alias("parity"),
             *[
-                F.when(size >= _LONG_LINE_TOKENS, _parity(hashes, quarter)).alias(name)
+                F.when(size >= _LONG_LINE_TOKENS, _parity(tokens, quarter)).alias(name)
                 for quarter, name in enumerate(_QUARTERS, 1)
             ],
         )
     )
-    firsts = keep_first(lines, ["digest"], ["place"]).drop("digest")
+    firsts = keep_first(lines, _DIGEST, ["place"]).drop(*_DIGEST)
     return firsts.withColumn("id", F.monotonically_increasing_id())
 
 
-def _postings_with_candidates(lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The prefix tokens that a line shares with some other line that may match it."""
+def _with_shared_tokens(lines: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The lines that may match another, with the prefix tokens that are ``shared`` with one."""
 
     def postings(rows: DataFrame) -> DataFrame:
-        return rows.select("id", *_OUTLINE, F.posexplode("prefix").alias("position", "token"))
+        return rows.select(*_OUTLINE, "id", F.posexplode("prefix").alias("position", "token"))
 
     crowded = _CROWDED_LEVEL << 32
     probed = postings(lines).where(F.col("token") < crowded)
-    meet = (F.col("a.token") == F.col("b.token")) & (F.col("a.id") != F.col("b.id"))
-    # Naming both positions keeps the two sides alike, so that they share one shuffle.
-    meet &= bounds.may_match() & (F.col("a.position") + F.col("b.position") >= 0)
-    found = probed.alias("a").join(probed.alias("b"), meet, "left_semi")
+    meet = (F.col("a.token") == F.col("b.token")) & bounds.may_match()
+    # With all columns in use and in their stored order, the two sides share one shuffle.
+    meet &= (F.col("a.id") != F.col("b.id")) & (F.col("a.position") + F.col("b.position") >= 0)
     unprobed = postings(lines.where(F.element_at("prefix", -1) >= crowded))
-    return found.union(unprobed.where(F.col("token") >= crowded))
+    return (
+        probed.alias("a")
+        .join(probed.alias("b"), meet, "left_semi")
+        .union(unprobed.where(F.col("token") >= crowded))
+        .groupBy("id", *_OUTLINE)
+        .agg(F.collect_list(F.struct("position", "token")).alias("shared"))
+        .join(lines.select("id", "place"), "id")
+    )
+
+
+def _postings(suspects: DataFrame) -> DataFrame:
+    return suspects.select("id", "place", *_OUTLINE, F.inline("shared"))
 
 
 def _with_wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each line's own text as ``line``, splitting a document only once."""
-    wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("id", "place")).alias("wanted"))
+    wanted = _per_document(lines, F.struct("id", "place"), "wanted")
     split = texts.join(wanted, "doc").select(
         "wanted", F.explode(F.array(F.split(_folded_text(), "\n"))).alias("lines")
     )
