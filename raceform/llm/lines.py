@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raceform.llm.tables import document_key, in_steps, keyed_texts, text_column
+from raceform.llm.tables import document_key, in_steps, keyed_texts
 from raceform.operators.keyed import keep_first, top_per_key
 from raceform.sources.scratch import materialize
 
@@ -104,13 +104,14 @@ def _with_removed(docs: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("the threshold must be in (0, 1]")
     bounds = _Bounds(*Fraction(threshold).limit_denominator().as_integer_ratio())
     standing = in_steps(docs.sparkSession, lambda: _standing_lines(keyed_texts(docs), bounds))
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"), text_column())
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"))
     none = F.array().cast("array<int>")
     with_tokens = F.array_compact(
         F.transform("lines", lambda line, n: F.when(_has_tokens(line), n))
     )
     return (
         rows.join(standing, "doc", "left")
+        .withColumn("text", F.col("row.text").cast("string"))
         .withColumn("lines", F.split("text", "\n"))
         .withColumn(
             "removed", F.array_except(F.coalesce(with_tokens, none), F.coalesce("standing", none))
@@ -124,7 +125,7 @@ def _remaining_text() -> Column:
 
 
 def _has_tokens(text: Column) -> Column:
-    return text.rlike("[^ \t\r\n]")
+    return F.btrim(text, F.lit(" \t\r\n")) != ""
 
 
 def _folded_text() -> Column:
@@ -139,7 +140,7 @@ def _tokens(line: Column | str) -> Column:
 
 def _standing_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """Per ``doc``, the numbers of the lines with tokens that match no earlier line."""
-    lines = materialize(_distinct_lines(texts, bounds))
+    lines = materialize(_outlined(_distinct_lines(texts), bounds))
     suspects = materialize(_with_shared_tokens(lines, bounds))
     wordings = materialize(_with_wording(suspects, texts))
     matched, asked = lines.select("id").limit(0), _postings(suspects)
@@ -160,18 +161,18 @@ def _slot(token_hash: Column) -> Column:
     return token_hash.bitwiseAND(_RARITY_SLOTS - 1)
 
 
-def _rarity_levels(texts: DataFrame) -> Column:
-    """An array of one byte per hash slot: the logarithm of its tokens' count in the whole corpus.
+def _rarity_levels(lines: DataFrame) -> Column:
+    """An array of one byte per hash slot: the logarithm of how many lines hold its tokens.
 
     Its size is fixed, so every task can order its own tokens without shuffling them.
     """
-    tokens = F.explode(F.split(F.replace(_folded_text(), F.lit("\n"), F.lit(" ")), " "))
-    counts = texts.select(tokens.alias("token")).groupBy(_slot(F.hash("token")).alias("id")).count()
-    slots = texts.sparkSession.range(_RARITY_SLOTS).join(counts, "id", "left")
+    tokens = lines.select(F.explode("hashes").alias("hash"))
+    counts = tokens.groupBy(_slot(F.col("hash")).alias("id")).count()
+    slots = lines.sparkSession.range(_RARITY_SLOTS).join(counts, "id", "left")
     level = F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list((F.col("id") * 128 + level).cast("int")))
     levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
-    return materialize(slots.agg(levels.alias("levels"))).scalar()
+    return slots.agg(levels).scalar()
 
 
 def _parity(tokens: Column, quarter: int | None = None) -> Column:
@@ -187,36 +188,43 @@ def _parity(tokens: Column, quarter: int | None = None) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _distinct_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The first of each set of equal lines: an ``id``, its ``place``, outline and ``prefix``."""
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The ``place`` of the first of each set of equal lines, and the ``hashes`` of its tokens."""
+    lines = texts.select("doc", F.posexplode(F.split(_folded_text(), "\n")).alias("number", "line"))
+    hashed = lines.where(F.ltrim("line") != "").select(
+        *[F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST],
+        F.struct(F.isnull("doc.id").alias("nameless"), "doc.*", "number").alias("place"),
+        F.transform(_tokens("line"), lambda token: F.hash(token)).alias("hashes"),
+    )
+    return keep_first(hashed, _DIGEST, ["place"])
+
+
+def _outlined(lines: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Each line's ``place``, ``prefix`` and outline, and an ``id``.
+
+    Counting and ordering the tokens read the same shuffle, so the texts are split only once.
+    """
 
     def by_rarity(token_hash: Column) -> Column:
         level = F.coalesce(F.get("levels", _slot(token_hash)), F.lit(0).cast("byte"))
         return F.shiftleft(level.cast("long"), 32) + token_hash
 
-    hashes = F.transform(_tokens("line"), lambda token: F.hash(token))
-    rarest_first = F.sort_array(F.transform(hashes, by_rarity))
+    # Used once and at once, the levels are inlined. Otherwise every row would get a copy.
+    ordered = lines.withColumn("levels", _rarity_levels(lines)).select(
+        "place", F.sort_array(F.transform("hashes", by_rarity)).alias("tokens")
+    )
     tokens, size = F.col("tokens"), F.size("tokens")
-    lines = (
-        texts.select("doc", F.posexplode(F.split(_folded_text(), "\n")).alias("number", "line"))
-        .where(F.ltrim("line") != "")
-        # Used once and at once, the levels are inlined. Otherwise every row would get a copy.
-        .withColumn("levels", _rarity_levels(texts))
-        .select("doc", "number", "line", rarest_first.alias("tokens"))
-        .select(
-            *[F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST],
-            F.struct(F.isnull("doc.id").alias("nameless"), "doc.*", "number").alias("place"),
-            F.slice(tokens, 1, bounds.prefix_size(size)).alias("prefix"),
-            size.alias("size"),
-            _parity(tokens).alias("parity"),
-            *[
-                F.when(size >= _LONG_LINE_TOKENS, _parity(tokens, quarter)).alias(name)
-                for quarter, name in enumerate(_QUARTERS, 1)
-            ],
-        )
+    return ordered.select(
+        "place",
+        F.slice(tokens, 1, bounds.prefix_size(size)).alias("prefix"),
+        size.alias("size"),
+        _parity(tokens).alias("parity"),
+        *[
+            F.when(size >= _LONG_LINE_TOKENS, _parity(tokens, quarter)).alias(name)
+            for quarter, name in enumerate(_QUARTERS, 1)
+        ],
+        F.monotonically_increasing_id().alias("id"),
     )
-    firsts = keep_first(lines, _DIGEST, ["place"]).drop(*_DIGEST)
-    return firsts.withColumn("id", F.monotonically_increasing_id())
 
 
 def _with_shared_tokens(lines: DataFrame, bounds: _Bounds) -> DataFrame:
