@@ -28,8 +28,8 @@ _RARITY_SLOTS = 1 << 20
 _LEVELS_PER_DOUBLING = 2
 # Tokens with about a million occurrences are not probed, as a task would hold all their lines.
 _CROWDED_LEVEL = 20 * _LEVELS_PER_DOUBLING
-# How many of a token's earliest lines are met in each pass. The last pass meets them all.
-_REACHES = (2, None)
+# How many of a token's earliest lines are met in each pass before the last, which meets them all.
+_REACHES = (1, 32)
 # Lines of this many tokens would fill a single word of parity bits, and get four.
 _LONG_LINE_TOKENS = 72
 _QUARTERS = ("parity_1", "parity_2", "parity_3")
@@ -144,9 +144,9 @@ def _standing_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     suspects = materialize(_with_shared_tokens(lines, bounds))
     wordings = materialize(_with_wording(suspects, texts))
     matched, asked = lines.select("id").limit(0), _postings(suspects)
-    for reach in _REACHES:
+    earliest = materialize(top_per_key(asked, ["token"], [F.asc("place")], max(_REACHES), "n"))
+    for met in [*(earliest.where(F.col("n") <= reach) for reach in _REACHES), asked]:
         asking = _postings(suspects.join(matched, "id", "left_anti"))
-        met = top_per_key(asked, ["token"], [F.asc("place")], reach, "n") if reach else asked
         pairs = _candidate_pairs(asking, met, bounds)
         matched = matched.union(materialize(_verified(pairs, wordings, bounds)))
     return _per_document(lines.join(matched, "id", "left_anti"), F.col("place.number"), "standing")
