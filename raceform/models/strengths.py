@@ -11,7 +11,7 @@ import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raceform.errors import RaceformError
@@ -41,33 +41,36 @@ def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     finishers = materialize(finishers.select("sked_id", "driver_id", "finish_pos"))
     places = tally(finishers, ["sked_id"], "finish_pos", {"n": F.count("*")})
     rivals = F.col("n_total") - F.col("n")
-    starts = materialize(
-        join_on(finishers, places.where(rivals > 0), ["sked_id", "finish_pos"], "inner")
-    )
+    wins = rivals - F.col("n_before")
+    starts = join_on(finishers, places.where(rivals > 0), ["sked_id", "finish_pos"], "inner")
+    starts = materialize(starts.withColumn("share", (wins + 1) / (rivals + 2)))
     drivers = materialize(
         starts.groupBy("driver_id").agg(
             F.sum(rivals).alias("n_duels"),
-            F.sum(rivals - F.col("n_before")).alias("n_wins"),
+            F.sum(wins).alias("n_wins"),
             F.count_if(F.col("n") == 1).alias("n_untied"),
             F.ceil(F.count("*") / _STARTS_PER_SALT).alias("n_salts"),
             F.when(F.count("*") == 1, F.min("sked_id")).alias("only_race"),
+            F.avg("share").alias("usual_share"),
         )
     )
-    fields = _fields(starts, drivers).persist()
+    starts = materialize(
+        look_up(starts, drivers.drop("n_duels", "n_wins", "n_untied"), ["driver_id"])
+    )
+    fields = _fields(starts).persist()
     try:
-        solved = _solve(_with_first_guess(drivers), fields, tolerance)
+        solved = _solve(_with_first_guess(drivers, starts), fields, tolerance)
     finally:
         fields.unpersist()
     return solved.select("driver_id", "n_duels", "n_wins", "strength")
 
 
-def _fields(starts: DataFrame, drivers: DataFrame) -> DataFrame:
+def _fields(starts: DataFrame) -> DataFrame:
     """Who is in which field, laid out once for the join with every step's strengths.
 
     A driver meets the whole field of a race, less the field of those who share their place.
     """
-    salted = look_up(starts, drivers.select("driver_id", "n_salts"), ["driver_id"])
-    salted = salted.withColumn("salt", F.pmod(F.xxhash64("sked_id"), "n_salts"))
+    salted = starts.withColumn("salt", F.pmod(F.xxhash64("sked_id"), "n_salts"))
     whole = salted.select(*_SEAT, "sked_id", F.lit(False), F.lit(0.0))
     tied = salted.where(F.col("n") > 1).select(*_SEAT, "sked_id", F.lit(True), "finish_pos")
     fields = whole.union(tied).toDF(*_SEAT, *duels.FIELD)
@@ -75,20 +78,34 @@ def _fields(starts: DataFrame, drivers: DataFrame) -> DataFrame:
     return fields.repartition(n_tasks, *_SEAT).sortWithinPartitions(*_SEAT)
 
 
-def _with_first_guess(drivers: DataFrame) -> DataFrame:
-    """Start from the log-odds of winning, or farther out for the one-off entrants of a large race.
+def _log_odds(share: str) -> Column:
+    return F.log(F.col(share) / (1 - F.col(share)))
+
+
+def _with_first_guess(drivers: DataFrame, starts: DataFrame) -> DataFrame:
+    """Start from the log-odds of winning, but spread a race's one-off entrants around its regulars.
 
-    Nothing ever contradicts the order of such entrants, so n of them spread until the penalty holds
-    them: to a parabolic density of radius (n * pi**2 / 4) ** (1 / 3). Single steps would take long
-    to carry them there, since each driver can only move away from their neighbours.
+    Nothing ever contradicts the order of such entrants, so n of them drift apart until the penalty
+    holds them: to a parabolic density of radius (n * pi**2 / 4) ** (1 / 3). Single steps would take
+    long to carry them there, since each driver can only move away from their neighbours.
     """
-    one_offs = drivers.where(F.isnotnull("only_race")).groupBy("only_race").count()
-    share = (F.col("n_wins") + 1) / (F.col("n_duels") + 2)
-    log_odds = F.log(share / (1 - share))
-    spread_out = F.cbrt(F.col("count") * np.pi**2 / 4) * 2 * F.sin(F.asin(2 * share - 1) / 3)
-    guess = F.when(F.abs(spread_out) > F.abs(log_odds), spread_out).otherwise(log_odds)
-    guessed = look_up(drivers, one_offs, ["only_race"]).withColumn("strength", guess)
-    return materialize(guessed.drop("only_race", "count"))
+
+    def place(share: str) -> Column:
+        quantile = 2 * F.sin(F.asin(2 * F.col(share) - 1) / 3)
+        spread = F.cbrt(F.col("n_one_offs") * np.pi**2 / 4) * quantile
+        return F.when(F.abs(spread) > F.abs(_log_odds(share)), spread).otherwise(_log_odds(share))
+
+    regular, usual = F.isnull("only_race"), _log_odds("usual_share")
+    races = starts.groupBy("sked_id").agg(
+        F.count("only_race").alias("n_one_offs"),
+        F.avg(F.when(regular, F.col("share"))).alias("regulars_share"),
+        F.avg(F.when(regular, usual)).alias("regulars_strength"),
+    )
+    shift = F.zeroifnull(F.col("regulars_strength") - place("regulars_share"))
+    guess = F.when(regular, usual).otherwise(place("usual_share") + shift)
+    placed = look_up(drivers, races.withColumnRenamed("sked_id", "only_race"), ["only_race"])
+    kept = ("driver_id", "n_duels", "n_wins", "n_untied", "n_salts")
+    return materialize(placed.select(*kept, guess.alias("strength")))
 
 
 def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame:
@@ -106,7 +123,7 @@ def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame
             salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
             members = fields.join(drivers.select("driver_id", salts, "strength"), _SEAT).persist()
             expected = drivers.join(duels.expected_wins(members, spread, grid_error), "driver_id")
-            drivers = advance(_with_step(expected, n_kept, damping))
+            drivers = advance(_with_step(expected, n_kept, damping, (tolerance - grid_error) / 2))
             members.unpersist()
             error, spread, mix = _take_stock(drivers, n_kept + 1, tolerance)
             log.info("largest imbalance per duel: %.5f", error)
@@ -121,14 +138,19 @@ def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame
     raise RaceformError(f"the strengths did not settle within {MAX_STEPS} steps")
 
 
-def _with_step(drivers: DataFrame, n_kept: int, damping: float) -> DataFrame:
-    """Put each driver's error, and where a step would take them, before the last ``n_kept``."""
+def _with_step(drivers: DataFrame, n_kept: int, damping: float, slack: float) -> DataFrame:
+    """Put each driver's error, and where a step would take them, before the last ``n_kept``.
+
+    An imbalance of up to ``slack`` per duel is left alone. Drivers at the thin ends of a large
+    field would move far to remove it, and pull their rivals out of balance again and again.
+    """
     # A driver who shares a place with nobody has met themselves, in an even match that is void.
     expected_wins = F.col("expected_wins") - F.col("n_untied") / 2
     variance = F.greatest(F.col("variance") - F.col("n_untied") / 4, F.lit(0))
     imbalance = F.col("n_wins") - expected_wins - F.col("strength")
     reach = 1 + F.abs("strength") / 2
-    step = F.greatest(-reach, F.least(reach, imbalance / (variance + 1)))
+    excess = F.greatest(F.abs(imbalance) - slack * (F.col("n_duels") + 1), F.lit(0))
+    step = F.signum(imbalance) * F.least(reach, excess / (variance + 1))
     newest = {
         "errors": imbalance / (F.col("n_duels") + 1),
         "targets": F.col("strength") + damping * step,
