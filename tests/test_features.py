@@ -83,7 +83,7 @@ def test_a_refreshed_table_equals_a_rebuild_and_stays_so(spark, messy_dir, out_d
     store = Warehouse(spark, messy_dir, out_dir)
     jobs.refresh_features(spark, messy_dir, out_dir)
     stored = SeasonTable(store.outputs / "features_by_season", RESULT_KEY).read()
-    assert_same_rows(stored, jobs.prequal_features(store))
+    assert_same_rows(stored, jobs.prequal_features(store, all_columns=True))
     files = data_files(Path(out_dir))
     assert jobs.refresh_features(spark, messy_dir, out_dir).count() == 0
     assert data_files(Path(out_dir)) == files
