@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,18 @@ from raceform.llm.arrays import offsets_of, whole
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it names a limit of its own.
+
+    Spark's default of 64 MB is held several times per task, on both sides and outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices_by_weight(weights: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``most``. A heavier element gets one to itself."""
@@ -41,9 +53,16 @@ def text_function(
         parts = list(text_slices(arrays[0], slice_bytes)) or [slice(0, 0)]
         return pa.concat_arrays([compute(*[array[part] for array in arrays]) for part in parts])
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(run, returns)
 
 
+def map_batches(rows: DataFrame, compute: Callable, schema: DataType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object together with the code of its class, which Spark would leave out."""
 

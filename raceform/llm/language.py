@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from raceform.errors import ModelInputError
 from raceform.llm.arrays import as_lists, as_structs, offsets_of, ranges
-from raceform.llm.batches import share, text_function, text_slices
+from raceform.llm.batches import map_batches, share, text_function, text_slices
 from raceform.llm.tables import text_column
 from raceform.llm.words import Words, byte_classes
 
@@ -72,7 +72,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
-    per_task = labelled.mapInArrow(count_grams, "cell long, n long")
+    per_task = map_batches(labelled, count_grams, "cell long, n long")
     summed = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(names), _BUCKETS))
     counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()

@@ -32,7 +32,13 @@ from raceform.llm.arrays import (
     run_starts,
     window_minima,
 )
-from raceform.llm.batches import SLICE_BYTES, slices_by_weight, text_function, text_slices
+from raceform.llm.batches import (
+    SLICE_BYTES,
+    map_batches,
+    slices_by_weight,
+    text_function,
+    text_slices,
+)
 from raceform.llm.suffixes import sort_suffixes
 from raceform.llm.tables import in_steps, keyed_texts
 from raceform.llm.words import span_hashes
@@ -177,16 +183,17 @@ def _runs(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
 def _suspect_stretches(texts: DataFrame, windows: _Windows) -> DataFrame:
     """The stretches whose anchor occurs again, with their bytes and their document as ``owner``."""
     doc_type = texts.schema["doc"].dataType.simpleString()
-    stretches = materialize(texts.mapInArrow(windows.find_stretches, f"doc {doc_type}, {_STRETCH}"))
+    stretches = materialize(
+        map_batches(texts, windows.find_stretches, f"doc {doc_type}, {_STRETCH}")
+    )
     counts = stretches.groupBy("group").agg(F.sum(_copies()).alias("copies"))
     wanted = materialize(
         join_on(stretches, counts.where(F.col("copies") > 1), ["group"], "left_semi")
         .groupBy("doc")
         .agg(F.collect_set(F.struct(stretches.columns[1:])).alias("wanted"))
     )
-    cut = texts.join(wanted, "doc").mapInArrow(
-        _with_bytes, f"owner {doc_type}, {_STRETCH}, bytes binary"
-    )
+    schema = f"owner {doc_type}, {_STRETCH}, bytes binary"
+    cut = map_batches(texts.join(wanted, "doc"), _with_bytes, schema)
     return cut.withColumns({"copies": _copies(), "stretch": _digest("bytes")}).drop("size")
 
 

@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from raceform.llm.arrays import (
     owners_of,
     ranges,
 )
-from raceform.llm.batches import share, text_slices
+from raceform.llm.batches import map_batches, share, text_slices
 from raceform.llm.tables import text_column
-from raceform.llm.words import byte_classes
+from raceform.llm.words import byte_classes, span_hashes
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -31,6 +31,37 @@ _ASCII_KINDS = byte_classes(rb"[a-z]", rb"[!-/:-@\[-`{-~]")
 _PROBE = "It's 10 O'Clock,\tisn't it?!\n  Déjà vu. Yes"
 
 
+class _WordMemory:
+    """The encodings of the words met so far, in flat arrays of about fifty bytes a word."""
+
+    def __init__(self):
+        self.words, self.encodings = pa.array([""]), pa.array([b""])
+        # The words' hashes in order, and the row of each.
+        self.hashes, self.rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The encodings of distinct words. New ones are encoded and remembered."""
+        if len(self.rows) > _REMEMBERED_WORDS:
+            self._keep_earliest(_REMEMBERED_WORDS * 3 // 4)
+        offsets, data = from_binaries(words, np.uint8)
+        hashes = span_hashes(data, offsets[:-1], np.diff(offsets))
+        places = np.searchsorted(self.hashes, hashes)
+        rows = self.rows.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self.words.take(rows), words))
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self.rows) + np.arange(len(new))
+        self.encodings = pa.concat_arrays([self.encodings, encode(words.take(new))])
+        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self.hashes = np.insert(self.hashes, places[new], hashes[new])
+        self.rows = np.insert(self.rows, places[new], rows[new])
+        return self.encodings.take(rows)
+
+    def _keep_earliest(self, count: int) -> None:
+        """Words that came late are the likeliest to be rare."""
+        self.words, self.encodings = self.words[:count], self.encodings[:count]
+        self.hashes, self.rows = self.hashes[self.rows < count], self.rows[self.rows < count]
+
+
 class TextEncoder:
     """A ``tokenizers`` file, and the id that ends each document.
 
@@ -47,7 +78,7 @@ class TextEncoder:
         self._marks = [
             token.content for token in self.tokenizer.get_added_tokens_decoder().values()
         ]
-        self._known: dict[str, bytes] = {}
+        self._memory = _WordMemory()
         probe = pa.array([_PROBE])
         if by_word and self._encode_words(probe) != self._encode_whole(probe):
             raise ValueError(f"{path} does not encode words on their own")
@@ -79,14 +110,7 @@ class TextEncoder:
     def _encode_words(self, texts: pa.Array) -> pa.BinaryArray:
         text_offsets, words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        # Words that came late are the likeliest to be rare, so they are forgotten first.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        new = [word for word in distinct if word not in self._known]
-        new_ids = self._encode_whole(pa.array(new, pa.string()))
-        self._known.update(zip(new, new_ids.to_numpy(zero_copy_only=False)))
-        known = pa.array([self._known[word] for word in distinct], pa.binary())
+        known = self._memory.recall(coded.dictionary, self._encode_whole)
         offsets, ids = from_binaries(known, TOKEN_TYPE)
         codes = coded.indices.to_numpy().astype(np.intp)
         lengths = np.diff(offsets)[codes]
@@ -135,4 +159,4 @@ def token_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFr
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", text_column()).mapInArrow(cut, schema)
+    return map_batches(docs.select("doc_id", text_column()), cut, schema)

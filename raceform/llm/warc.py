@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from raceform.llm.batches import text_slices
+from raceform.llm.batches import map_batches, text_slices
 from raceform.llm.records import (
     FramingError,
     format_record,
@@ -125,7 +125,7 @@ def write_archives(
                 yield pa.record_batch({"member": pa.array(map(_open_member, records), pa.binary())})
 
     # Spark's text writer copies bytes as they are, and commits each task's files exactly once.
-    members = planned.mapInArrow(compress, "member binary").select(F.col("member").cast("string"))
+    members = map_batches(planned, compress, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", layout.file_records).text(folder.uri, lineSep="\0")
     for name in folder.names("part-*.txt"):
         (folder / name).rename(name.removesuffix(".txt") + ".warc.gz")
@@ -198,8 +198,8 @@ def read_archives(folder: Location) -> DataFrame:
         return _in_batches((_decoded(row) for part in parts for row in part.to_pylist()), _RECORD)
 
     schema = from_arrow_schema(_RECORD)
-    joined = _reassemble(files.mapInArrow(segments, from_arrow_schema(_SEGMENT)))
-    return files.mapInArrow(whole_records, schema).union(joined.mapInArrow(decode, schema))
+    joined = _reassemble(map_batches(files, segments, from_arrow_schema(_SEGMENT)))
+    return map_batches(files, whole_records, schema).union(map_batches(joined, decode, schema))
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
