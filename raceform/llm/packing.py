@@ -5,17 +5,19 @@ with no more rows than a sequence has tokens. One plan therefore covers the whol
 large, and Spark deals the pieces to its seats.
 """
 
+import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raceform.operators.ordered import Slices, with_row_number
+from raceform.session import shuffle_partitions
 from raceform.sources.scratch import materialize
 
+_LOTS_PER_TASK = 4
 _SEATS = ("length", "first_rank", "last_rank", "first_sequence", "per_sequence", "first_offset")
 
 
@@ -77,29 +79,58 @@ def _seats(counts: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.Table.from_pylist(runs, pa.schema([(name, pa.int64()) for name in _SEATS]))
 
 
+def _ranked(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add a ``rank`` from 1 within each length, whose pieces are dealt into lots to be numbered.
+
+    No lot has more than a small part of a task's share of the pieces or of the tokens. So there are
+    at most a few lots per shuffle partition, and one more per length.
+    """
+    spark, most = rows.sparkSession, _LOTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_pieces, n_tokens = sum(counts.values()), sum(length * n for length, n in counts.items())
+    n_lots = [
+        math.ceil(most * n * max(1 / n_pieces, length / n_tokens)) for length, n in counts.items()
+    ]
+    sizes = pa.table(
+        {"length": pa.array(list(counts), pa.int64()), "n_lots": pa.array(n_lots, pa.int64())}
+    )
+    dealt = rows.join(F.broadcast(spark.createDataFrame(sizes)), "length")
+    dealt = dealt.withColumn("lot", F.pmod("lottery", "n_lots"))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
+    lots = dealt.groupBy("length", "lot").count().withColumn("earlier", earlier)
+    within = F.row_number().over(Window.partitionBy("length", "lot").orderBy("lottery"))
+    numbered = dealt.withColumn("within", within).join(F.broadcast(lots), ["length", "lot"])
+    return numbered.withColumn("rank", F.col("earlier") + F.col("within"))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row of ``pieces(doc_id, piece, length)`` a ``sequence_id`` and an ``offset`` there.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Other columns
     pass through, unless they bear one of the two new names. Every row gets a place of its own, also
-    where ids are null or rows repeat, and equal lengths are seated in the order of their ids. A
+    where ids are null or rows repeat. Equal lengths are seated by a hash of their ids. A
     length that is null or not from 1 to ``capacity`` is an error. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    lottery = F.xxhash64(
+        "doc_id", "piece", F.when(F.isnull("doc_id"), F.monotonically_increasing_id())
+    )
+    rows = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            "length", lottery.alias("lottery"), F.struct("*").alias("row")
+        )
+    )
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(fitting).count().collect())
+    counts = dict(rows.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     # Each combination uses up a length or leaves less than a sequence of it, so the number of
     # seats depends on the capacity and not on the number of pieces.
     seats = F.broadcast(pieces.sparkSession.createDataFrame(_seats(counts, capacity)))
-    rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = with_row_number(rows, Slices.of(rows, ["length"], ["doc_id", "piece"]), "rank")
     seat, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     sequence = F.col("first_sequence") + F.call_function("div", seat, per_sequence)
     offset = F.col("first_offset") + seat % per_sequence * F.col("length")
     return (
-        ranked.join(seats, "length")
+        _ranked(rows, counts)
+        .join(seats, "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
     )

@@ -156,6 +156,8 @@ def token_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFr
                         "ids": as_binaries(borders, ids),
                     }
                 )
+            # Each slice replaces the remembered arrays, and the allocator would keep the old ones.
+            pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"

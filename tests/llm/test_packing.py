@@ -62,7 +62,7 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
     assert seated == counts and len(plan) < 4 * 256
 
 
-def test_slack_search_fills_what_longest_first_would_not(spark, cut_small_groups):
+def test_slack_search_fills_what_longest_first_would_not(spark):
     pieces = pieces_of(spark, [5, 4, 4, 3, 2, 2] * 40)
     packed = pack_pieces(pieces, 10)
     assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
