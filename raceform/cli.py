@@ -30,6 +30,7 @@ from raceform.jobs import (
     refresh,
     screening,
     storage,
+    weekly,
 )
 from raceform.session import build_session
 from raceform.sources.files import Location
@@ -39,6 +40,7 @@ from raceform.streaming import race_week, results
 
 _JOB_MODULES = (
     refresh,
+    weekly,
     ingest,
     dimensions,
     enrichment,

@@ -19,6 +19,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def loaded_before(day: date) -> Column:
-    """Whether a row was loaded before ``day`` began in UTC."""
-    return F.col("loaded_at") < F.lit(datetime.combine(day, time.min, UTC))
+def loaded_before(day: date, arrival: str = "loaded_at") -> Column:
+    """Whether a row's time of ``arrival`` lies before ``day`` began in UTC."""
+    return F.col(arrival) < F.lit(datetime.combine(day, time.min, UTC))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raceform.functions.dates import to_race_date
 from raceform.functions.racing import DEFAULT_TRACK_TYPE, RACE_KEY_BASE, race_key
-from raceform.operators.joins import look_up, with_defaults
+from raceform.operators.joins import join_on, look_up, with_defaults
 from raceform.schemas import ONLY_SERIES, RACE_CONTEXT, RACE_KEYS, RACE_SLOT
 
 RACES_PER_SEASON = 36
@@ -43,6 +43,11 @@ def select_race(rows: DataFrame, race: RaceChoice) -> DataFrame:
     return rows.where(race.condition())
 
 
+def in_races(rows: DataFrame, races: DataFrame) -> DataFrame:
+    """The rows whose ``sked_id`` occurs in ``races``."""
+    return join_on(rows, races.select("sked_id").distinct(), ["sked_id"], "left_semi")
+
+
 def one_race(calendar: DataFrame, race: RaceChoice) -> DataFrame:
     """The keys of one race. Its id is the given one, else the calendar's, else its race key."""
     if race.season is None or race.season_race_num is None:
@@ -112,36 +117,46 @@ def with_calendar_dates(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return look_up(rows, listed, ["sked_id"]).withColumns(dates).drop("_listed")
 
 
-def race_schedule(
-    calendar: DataFrame,
+def expected_races(
+    known: DataFrame,
     first_season: int | None = None,
     last_season: int | None = None,
     races_per_season: int = RACES_PER_SEASON,
 ) -> DataFrame:
-    """Every race that each series is expected to run, with its ``sked_id`` if it is listed.
+    """The series, season and number of every race that the series of ``known`` should have run.
 
-    Seasons default to the span that the calendar has for the series. An empty calendar stands for a
+    Seasons default to the span that ``known`` has for the series. An empty table stands for a
     single series, whose first and last season must then be given.
     """
-    if not 0 < races_per_season < RACE_KEY_BASE:
-        raise ValueError(f"race keys allow 1 to {RACE_KEY_BASE - 1} races per season")
-    seasons = calendar.select("series_id", "season")
-    if calendar.isEmpty():
-        seasons = seasons.union(
-            calendar.sparkSession.range(1).select(F.lit(ONLY_SERIES), F.lit(None))
-        )
+    if races_per_season < 1:
+        raise ValueError("a season has at least one race")
+    seasons = known.select("series_id", "season")
+    if known.isEmpty():
+        seasons = seasons.union(known.sparkSession.range(1).select(F.lit(ONLY_SERIES), F.lit(None)))
     spans = seasons.groupBy("series_id").agg(
         F.coalesce(F.lit(first_season), F.min("season")).alias("first"),
         F.coalesce(F.lit(last_season), F.max("season")).alias("last"),
     )
-    expected = (
+    return (
         spans.where(F.col("first") <= F.col("last"))
         .select("series_id", F.explode(F.sequence("first", "last")).alias("season"))
         .withColumn("season_race_num", F.explode(F.sequence(F.lit(1), F.lit(races_per_season))))
-        .withColumn("race_key", race_key(F.col("season"), F.col("season_race_num")))
     )
+
+
+def race_schedule(
+    calendar: DataFrame,
+    first_season: int | None = None,
+    last_season: int | None = None,
+    races_per_season: int = RACES_PER_SEASON,
+) -> DataFrame:
+    """The calendar's ``expected_races``, each with its race key and, if listed, its ``sked_id``."""
+    if not 0 < races_per_season < RACE_KEY_BASE:
+        raise ValueError(f"race keys allow 1 to {RACE_KEY_BASE - 1} races per season")
+    expected = expected_races(calendar, first_season, last_season, races_per_season)
+    keyed = expected.withColumn("race_key", race_key(F.col("season"), F.col("season_race_num")))
     listed = calendar.groupBy(*RACE_SLOT).agg(F.min("sked_id").alias("sked_id"))
-    return look_up(expected, listed, RACE_SLOT)
+    return look_up(keyed, listed, RACE_SLOT)
 
 
 def races_due(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raceform.operators.joins import look_up, suffix_clashes
 from raceform.operators.keyed import BATCH, in_batches, keep_first
-from raceform.plans.versions import LOAD_COLUMNS, dedupe_two_keys, latest, load_order
+from raceform.plans.versions import LOAD_COLUMNS, LOAD_NO, dedupe_two_keys, latest, load_order
 from raceform.schemas import (
     CAR_COLUMNS,
     QUALIFYING_COLUMNS,
@@ -32,7 +32,7 @@ def merge_results_entries(
     results = results.withColumn("origin", F.lit("result"))
     entries = entries.withColumn("origin", F.lit("entry"))
     merged = in_batches(*{"entries": (results, entries), "results": (entries, results)}[prefer])
-    merged = dedupe_two_keys(merged, load_order(merged)).drop(BATCH, *LOAD_COLUMNS)
+    merged = dedupe_two_keys(merged, load_order(merged)).drop(BATCH, LOAD_NO, *LOAD_COLUMNS)
     leading = [name for name in _LEADING_COLUMNS if name in merged.columns]
     return merged.select(*leading, *[quoted(c) for c in merged.columns if c not in leading])
 
@@ -45,7 +45,8 @@ def _enrich(base: DataFrame, table: DataFrame, keys: list[str], suffix: str) ->
 def join_qualifying(base: DataFrame, qualifying: DataFrame, keep_start: bool = False) -> DataFrame:
     """Take start and speeds from qualifying. Only ``keep_start`` saves a start that it lacks."""
     own_start = base.withColumn("_own_start", F.col("start_pos") if keep_start else F.lit(None))
-    joined = _enrich(own_start.drop(*QUALIFYING_COLUMNS), qualifying, [*RESULT_KEY], "_enrich")
+    grids = qualifying.drop(LOAD_NO)
+    joined = _enrich(own_start.drop(*QUALIFYING_COLUMNS), grids, [*RESULT_KEY], "_enrich")
     return joined.withColumn("start_pos", F.coalesce("start_pos", "_own_start")).drop("_own_start")
 
 

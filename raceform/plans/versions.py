@@ -12,6 +12,14 @@ from raceform.schemas import FALLBACK_KEY, RESULT_KEY
 # These describe a row's arrival, not the race, and are left out of merged tables.
 LOAD_COLUMNS = ("row_id", "loaded_at")
 
+# The numbered load that last made a row of the results, entries or qualifying.
+LOAD_NO = "load_no"
+
+
+def with_load_no(rows: DataFrame) -> DataFrame:
+    """Give the rows that no numbered load made the ``LOAD_NO`` 0."""
+    return rows.withColumn(LOAD_NO, F.zeroifnull(LOAD_NO) if LOAD_NO in rows.columns else F.lit(0))
+
 
 def load_order(rows: DataFrame) -> list[str]:
     """The columns that tell which row came later. Without a ``row_id``, the higher driver did."""

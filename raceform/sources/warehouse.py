@@ -75,9 +75,12 @@ class Warehouse:
         paths = (self.inputs / f"{name}.{extension}" for extension in ("parquet", "csv"))
         return next((path for path in paths if path.exists()), None)
 
-    def given(self, name: str) -> DataFrame:
-        """An input table with all its declared columns; empty if it is absent."""
-        schema, path = SCHEMAS[name], self.input_path(name)
+    def given(self, name: str, source: str | None = None) -> DataFrame:
+        """An input table with all its declared columns; empty if it is absent.
+
+        ``source`` is the name or path of a table to read in its place, which must exist.
+        """
+        schema, path = SCHEMAS[name], self.locate(source) if source else self.input_path(name)
         if path is None:
             return empty_table(self.spark, schema)
         position = next((c for c in _POSITION_COLUMNS if c in schema.names), None)
