@@ -22,7 +22,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The stored bytes that one task should work on. Results are some twenty times larger in memory.
+TASK_BYTES_SETTING = "spark.raceform.taskBytes"
+TASK_BYTES = 8 << 20
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Per session, the value of that setting which each open ``releasing_shuffles`` block found.
@@ -53,6 +58,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
+def fit_tasks_to(spark: SparkSession, n_bytes: int) -> None:
+    """Give scans and shuffles enough tasks that none outgrows its memory on ``n_bytes`` of input.
+
+    Jobs return lazy tables, so this lasts for the session. It never lowers the number of shuffle
+    partitions or overrides a configured split size, and small inputs change nothing.
+    """
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
+    n_tasks = n_bytes // task_bytes
+    if n_tasks > shuffle_partitions(spark):
+        spark.conf.set(_PARTITIONS_SETTING, n_tasks)
+    if n_tasks > spark.sparkContext.defaultParallelism and not spark.conf.get(_SPLIT_SETTING, None):
+        spark.conf.set(_SPLIT_SETTING, task_bytes)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write in the block as soon as that write ends.

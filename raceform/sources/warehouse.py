@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from raceform.errors import MissingTableError
 from raceform.functions.text import driver_slug
 from raceform.schemas import ONLY_SERIES, SCHEMAS
+from raceform.session import fit_tasks_to
 from raceform.sources.files import Location
 from raceform.sources.formats import empty_table, read_csv, read_parquet, with_declared
 from raceform.sources.scratch import scratch_folder
@@ -70,6 +71,13 @@ class Warehouse:
         if not self.inputs.exists():
             raise MissingTableError(f"there is no input folder {self.inputs}")
         self.outputs = Location(spark, out_dir) if out_dir else scratch_folder(spark, "output")
+        fit_tasks_to(spark, sum(self._stored_bytes(name) for name in SCHEMAS))
+
+    def _stored_bytes(self, name: str) -> int:
+        """The size of an input table, or of the output table in its place if that is larger."""
+        successor = latest_version(self.outputs / SUCCESSORS[name]) if name in SUCCESSORS else None
+        paths = (self.input_path(name), successor and successor.folder)
+        return max((path.stamp()[1] for path in paths if path), default=0)
 
     def input_path(self, name: str) -> Location | None:
         paths = (self.inputs / f"{name}.{extension}" for extension in ("parquet", "csv"))

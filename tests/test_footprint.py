@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raceform.jobs.refresh import run_stages
-from raceform.session import side_by_side
+from raceform.session import TASK_BYTES_SETTING, shuffle_partitions, side_by_side
 from raceform.sources.files import Location
 from raceform.sources.scratch import materialize, scratch_scope
 from raceform.sources.warehouse import Warehouse
@@ -39,3 +39,13 @@ def test_a_scratch_scope_covers_the_steps_that_run_side_by_side(spark):
     with scratch_scope(spark):
         [files] = side_by_side(spark, lambda: materialize(spark.range(5)).inputFiles())
     assert files and not any(Location(spark, file).exists() for file in files)
+
+
+def test_the_number_of_tasks_follows_the_size_of_the_input(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    n_bytes = Warehouse(session, tiny_dir).input_path("race_results").stamp()[1]
+    assert shuffle_partitions(session) == 8
+    session.conf.set(TASK_BYTES_SETTING, n_bytes // 500)
+    results = Warehouse(session, tiny_dir).given("race_results")
+    assert shuffle_partitions(session) >= 500 and results.rdd.getNumPartitions() >= 500
