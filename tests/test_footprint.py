@@ -3,11 +3,15 @@
 import time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from raceform.jobs.refresh import run_stages
+from raceform.plans import versions
+from raceform.schemas import SCHEMAS
 from raceform.session import TASK_BYTES_SETTING, shuffle_partitions, side_by_side
 from raceform.sources.files import Location
+from raceform.sources.formats import with_declared
 from raceform.sources.scratch import materialize, scratch_scope
 from raceform.sources.warehouse import Warehouse
 
@@ -49,3 +53,59 @@ def test_the_number_of_tasks_follows_the_size_of_the_input(spark, tiny_dir):
     session.conf.set(TASK_BYTES_SETTING, n_bytes // 500)
     results = Warehouse(session, tiny_dir).given("race_results")
     assert shuffle_partitions(session) >= 500 and results.rdd.getNumPartitions() >= 500
+
+
+@pytest.fixture
+def shuffled(configure, cut_small_groups, monkeypatch):
+    """Run a plan, and give its rows and how many rows it and its stored steps have shuffled."""
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    configure("spark.sql.shuffle.partitions", "2")
+    counts, write = [], DataFrameWriter.parquet
+
+    def collect(table):
+        rows, nodes = table.collect(), [table._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+            if node.nodeName() == "Exchange":
+                counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return rows
+
+    def record(writer, path):
+        collect(writer._df)
+        write(writer, path)
+
+    def run(build):
+        counts.clear()
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        return collect(build()), sum(counts)
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def results(spark):
+    """A hundred races of ten cars, and then corrections of the first five results."""
+    n = F.col("row_id") % 1000
+    name = F.format_string("d%d", n % 200)
+    columns = {
+        "sked_id": F.floor(n / 10),
+        "series_id": F.lit(1).cast("long"),
+        "season": F.lit(2024),
+        "season_race_num": F.floor(n / 10).cast("int"),
+        "race_date": F.lit("2024-05-01"),
+        "finish_pos": F.col("row_id") % 7 + 1.0,
+        **dict.fromkeys(["driver_id", "driver", "race_name", "race_name_raw"], name),
+    }
+    rows = spark.range(1005, numPartitions=2).toDF("row_id").withColumns(columns)
+    return materialize(with_declared(rows, SCHEMAS["race_results"]))
+
+
+def test_only_rows_that_share_a_key_are_shuffled_to_drop_repeats(results, shuffled):
+    renamed = results.where("row_id = 9").withColumns(
+        {"row_id": F.lit(1005), "driver_id": F.lit(None)}
+    )
+    deduped = versions.dedupe_two_keys(results.union(renamed), ["row_id"])
+    rows, n_shuffled = shuffled(lambda: deduped)
+    assert sorted(row.row_id for row in rows) == [*range(5, 9), *range(10, 1006)]
+    assert n_shuffled < 50
