@@ -17,7 +17,7 @@ from raceform.operators.joins import join_on, look_up
 from raceform.operators.keyed import union_tables, upsert
 from raceform.operators.ordered import Slices, Trailing, with_trailing
 from raceform.plans.master import build_master
-from raceform.plans.versions import latest
+from raceform.plans.versions import latest_stored
 from raceform.schemas import RESULT_KEY, SCHEMAS
 from raceform.sources.formats import cast_declared, with_declared
 
@@ -126,7 +126,7 @@ def featurize(
 def prequal_features(results: DataFrame, *, unknown_as_null: bool = False) -> DataFrame:
     """The feature table over the results in force."""
     histories = driver_histories(results)
-    return featurize(latest(results), unknown_as_null=unknown_as_null, histories=histories)
+    return featurize(latest_stored(results), unknown_as_null=unknown_as_null, histories=histories)
 
 
 def postqual_features(

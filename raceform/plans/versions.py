@@ -32,6 +32,11 @@ def latest(rows: DataFrame, keys: Sequence[str] = RESULT_KEY) -> DataFrame:
     return keep_last(rows, keys, ["row_id"]) if "row_id" in rows.columns else rows
 
 
+def latest_stored(rows: DataFrame) -> DataFrame:
+    """``latest`` for a stored table, which it reads again to shuffle only the repeated keys."""
+    return settle_repeats(rows, [RESULT_KEY], latest) if "row_id" in rows.columns else rows
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that can be told to belong to a driver."""
     return rows.where(F.col("driver_id").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from raceform.jobs.refresh import run_stages
-from raceform.plans import versions
+from raceform.plans import features, versions
 from raceform.schemas import SCHEMAS
 from raceform.session import TASK_BYTES_SETTING, shuffle_partitions, side_by_side
 from raceform.sources.files import Location
@@ -109,3 +109,9 @@ def test_only_rows_that_share_a_key_are_shuffled_to_drop_repeats(results, shuffl
     rows, n_shuffled = shuffled(lambda: deduped)
     assert sorted(row.row_id for row in rows) == [*range(5, 9), *range(10, 1006)]
     assert n_shuffled < 50
+
+
+def test_form_shuffles_each_result_about_once(results, shuffled):
+    form = features.prequal_features(results)
+    rows, n_shuffled = shuffled(lambda: form)
+    assert len(rows) == 1000 and n_shuffled < 1050
