@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from raceform.jobs.refresh import run_stages
-from raceform.plans import features, versions
+from raceform.plans import features, quality, versions
 from raceform.schemas import SCHEMAS
 from raceform.session import TASK_BYTES_SETTING, shuffle_partitions, side_by_side
 from raceform.sources.files import Location
@@ -115,3 +115,9 @@ def test_form_shuffles_each_result_about_once(results, shuffled):
     form = features.prequal_features(results)
     rows, n_shuffled = shuffled(lambda: form)
     assert len(rows) == 1000 and n_shuffled < 1050
+
+
+def test_the_quarantine_shuffles_only_repeated_keys(results, shuffled):
+    clean, _ = quality.quarantine(results)
+    rows, n_shuffled = shuffled(lambda: clean)
+    assert sorted(row.row_id for row in rows) == list(range(5, 1005)) and n_shuffled < 50
