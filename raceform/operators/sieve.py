@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raceform.operators.joins import join_on
 from raceform.operators.ordered import task_share
 from raceform.sources.scratch import materialize
 
@@ -65,3 +66,23 @@ def settle_repeats(
     counts = [rows.groupBy(F.xxhash64(*keys).alias("_hash")).count() for keys in key_sets]
     contested, alone = _sift(rows, key_sets, [each.where(F.col("count") > 1) for each in counts])
     return settle(contested).unionByName(alone, allowMissingColumns=True)
+
+
+def _sift_by(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    # Equal numbers hash alike only if they have the same type.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in wanted.columns])
+    return _sift(rows, [wanted.columns], [wanted.select(key_hash.alias("_hash"))])
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin ``rows`` ahead of a join. All stay that match ``wanted``, a table of key columns."""
+    return rows if _is_small(rows) else _sift_by(rows, wanted)[0]
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no row of a table of key columns. Null keys are equal to each other."""
+    if _is_small(rows):
+        return join_on(rows, unwanted, unwanted.columns, "left_anti")
+    doubtful, clear = _sift_by(rows, unwanted)
+    return join_on(doubtful, unwanted, unwanted.columns, "left_anti").union(clear)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raceform.operators.joins import join_on, look_up
 from raceform.operators.keyed import BATCH, in_batches, keep_last, union_tables
-from raceform.operators.sieve import settle_repeats
+from raceform.operators.sieve import possible_matches, settle_repeats
 from raceform.schemas import FALLBACK_KEY, RESULT_KEY
 
 # These describe a row's arrival, not the race, and are left out of merged tables.
@@ -59,8 +59,9 @@ def dedupe_two_keys(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def newer_rows(load: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a load that are in force after merging it: new keys and higher ``row_id``s."""
     held = stored.select(*RESULT_KEY, F.col("row_id").alias("_held"))
+    held = possible_matches(held, load.select(*RESULT_KEY))
     is_newer = F.col("_held").isNull() | (F.col("row_id") > F.col("_held"))
-    return look_up(latest(load), held, RESULT_KEY).where(is_newer).drop("_held")
+    return look_up(latest_stored(load), held, RESULT_KEY).where(is_newer).drop("_held")
 
 
 def superseded_rows(results: DataFrame) -> DataFrame:

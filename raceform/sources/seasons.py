@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from raceform.errors import MissingTableError
 from raceform.operators.joins import join_on
+from raceform.operators.sieve import possible_matches, without_keys
+from raceform.session import releasing_shuffles
 from raceform.sources.files import Location
 from raceform.sources.formats import empty_table
 from raceform.sources.snapshots import latest_version, new_version
@@ -53,18 +55,18 @@ class SeasonTable:
             return
         stored, new_keys = self.read(), rows.select(*self.keys)
         # A correction may move a row to another season, which changes the one it leaves as well.
-        displaced = join_on(stored, new_keys, self.keys, "left_semi")
+        displaced = join_on(possible_matches(stored, new_keys), new_keys, self.keys, "left_semi")
         seasons = displaced.select("season").union(rows.select("season")).distinct()
         touched = [row.season for row in seasons.collect()]
         if touched:
             in_touched = stored.where(F.col("season").isin(touched))
-            kept = join_on(in_touched, new_keys, self.keys, "left_anti")
+            kept = without_keys(in_touched, new_keys)
             self._replace_seasons(kept.unionByName(rows, allowMissingColumns=True), touched)
 
     def _replace_seasons(self, rows: DataFrame, seasons: Sequence[int]) -> None:
         replaced = {f"season={season}" for season in seasons}
         current = {s: v for s, v in self.season_folders().items() if s not in replaced}
-        with new_version(self._manifests) as manifest:
+        with releasing_shuffles(rows.sparkSession), new_version(self._manifests) as manifest:
             version = f"version={manifest.number}"
             writer = rows.withColumn("version", F.lit(manifest.number)).write.mode("append")
             writer.partitionBy("season", "version").parquet(self.folder.uri)
