@@ -14,12 +14,14 @@ from pyspark.sql.types import StructType
 from raceform.functions.dates import to_race_date
 from raceform.functions.racing import flag, is_dnf, start_bucket
 from raceform.operators.joins import join_on, look_up
-from raceform.operators.keyed import union_tables, upsert
+from raceform.operators.keyed import union_tables
 from raceform.operators.ordered import Slices, Trailing, with_trailing
+from raceform.operators.sieve import possible_matches, without_keys
 from raceform.plans.master import build_master
 from raceform.plans.versions import latest_stored
 from raceform.schemas import RESULT_KEY, SCHEMAS
 from raceform.sources.formats import cast_declared, with_declared
+from raceform.sources.scratch import materialize
 
 Mode = Literal["prequal", "postqual"]
 
@@ -149,10 +151,12 @@ def feature_updates(features: DataFrame, newer_results: DataFrame) -> DataFrame:
     null for a reloaded row that changes no date, outcome or feature.
     """
     drivers = newer_results.select("driver_id").distinct()
-    before = join_on(features, drivers, ["driver_id"], "left_semi")
+    theirs = possible_matches(features, drivers)
+    before = join_on(theirs.drop(*TARGETS, *FORM_FEATURES), drivers, ["driver_id"], "left_semi")
     newer = with_real_dates(newer_results)
-    history = upsert(before.drop(*TARGETS, *FORM_FEATURES), newer, RESULT_KEY)
-    after = featurize(history, histories=driver_histories(union_tables(features, newer)))
+    history = union_tables(without_keys(materialize(before), newer.select(*RESULT_KEY)), newer)
+    after = featurize(history, histories=driver_histories(union_tables(theirs, newer)))
+    after = materialize(after)
 
     numbers = ("target_finish", "target_dnf", *FORM_FEATURES)
     old = F.col("_old")
@@ -160,10 +164,13 @@ def feature_updates(features: DataFrame, newer_results: DataFrame) -> DataFrame:
     for name in numbers:
         close = F.abs(F.col(name) - old[name]) <= CHANGE_TOLERANCE
         same &= F.col(name).eqNullSafe(old[name]) | F.coalesce(close, F.lit(False))
-    old_rows = before.select(*RESULT_KEY, F.struct("row_id", "race_date", *numbers).alias("_old"))
-    return (
-        look_up(after, old_rows, RESULT_KEY)
+    compared = ("row_id", "race_date", *numbers)
+    old_rows = theirs.select(*RESULT_KEY, F.struct(*compared).alias("_old"))
+    changes = materialize(
+        look_up(after.select(*RESULT_KEY, *compared), old_rows, RESULT_KEY)
         .withColumn("change_kind", F.when(old.isNull(), "insert").when(~same, "update"))
         .where(F.col("change_kind").isNotNull() | (F.col("row_id") != old.row_id))
-        .drop("_old")
+        .select(*RESULT_KEY, "change_kind")
     )
+    changed = possible_matches(after, changes.select(*RESULT_KEY))
+    return join_on(changed, changes, RESULT_KEY, "inner")

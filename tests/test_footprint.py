@@ -136,3 +136,10 @@ def test_a_crowded_bitmap_changes_no_result(spark, cut_small_groups, monkeypatch
     rows = spark.range(300).select(F.nullif("id", F.lit(0)).alias("key"))
     unwanted = spark.range(100).select(F.nullif("id", F.lit(0)).cast("int").alias("key"))
     assert values(sieve.without_keys(rows, unwanted), "key") == list(range(100, 300))
+
+
+def test_a_feature_refresh_shuffles_only_the_corrected_drivers(results, shuffled):
+    stored = materialize(features.featurize(results.where("row_id < 1000")))
+    newer = results.where("row_id >= 1000")
+    rows, n_shuffled = shuffled(lambda: features.feature_updates(stored, newer))
+    assert [row.change_kind for row in rows] == ["update"] * 25 and n_shuffled < 500
