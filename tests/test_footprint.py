@@ -143,3 +143,9 @@ def test_a_feature_refresh_shuffles_only_the_corrected_drivers(results, shuffled
     newer = results.where("row_id >= 1000")
     rows, n_shuffled = shuffled(lambda: features.feature_updates(stored, newer))
     assert [row.change_kind for row in rows] == ["update"] * 25 and n_shuffled < 500
+
+
+def test_finding_the_coming_races_leaves_past_results_in_place(results, shuffled):
+    past, entries = results.where("sked_id < 98"), results.where("sked_id > 95")
+    rows, n_shuffled = shuffled(lambda: features.upcoming_entrants(results, past, entries))
+    assert sorted(row.row_id for row in rows) == list(range(980, 1000)) and n_shuffled < 600
