@@ -4,7 +4,9 @@ A beats B with chance ``1 / (1 + exp(sB - sA))``. The strengths minimise the due
 log chance plus half their own summed squares, so at the optimum each driver's wins, less their
 expected wins, equal their strength.
 
-Duels are never listed: wins follow from a race's tally of places, and expected wins from ``duels``.
+Duels are never listed: wins follow from a race's tally of places. For the expected wins, ordinary
+races stay put in lots, to which each step sends only their drivers' strengths. Large races are
+spread over all tasks and go by the grid of ``duels``.
 """
 
 import logging
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from raceform.errors import RaceformError
 from raceform.models import duels
+from raceform.models.fields import lot_wins
 from raceform.operators.joins import join_on, look_up
 from raceform.operators.statistics import tally
 from raceform.session import shuffle_partitions
@@ -35,6 +38,10 @@ _MEMORY = 6
 _STARTS_PER_SALT = 10_000
 _SEAT = ["driver_id", "salt"]
 
+# Races of up to this many finishers are worked out whole, in lots of about so many starts.
+_ORDINARY_FIELD = 256
+_LOT_STARTS = 250_000
+
 
 def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per driver with a duel: ``n_duels``, ``n_wins`` and ``strength``."""
@@ -54,17 +61,40 @@ def h2h_strengths(finishers: DataFrame, tolerance: float = TOLERANCE) -> DataFra
             F.avg("share").alias("usual_share"),
         )
     )
+    ordinary = F.col("n_total") <= _ORDINARY_FIELD
+    lots = _lots(starts.where(ordinary)).persist()
     starts = materialize(
         look_up(starts, drivers.drop("n_duels", "n_wins", "n_untied"), ["driver_id"])
     )
-    fields = _fields(starts).persist()
+    fields = _fields(starts.where(~ordinary)).persist()
     try:
-        solved = _solve(_with_first_guess(drivers, starts), fields, tolerance)
+        solved = _solve(_with_first_guess(drivers, starts), lots, fields, tolerance)
     finally:
+        lots.unpersist()
         fields.unpersist()
     return solved.select("driver_id", "n_duels", "n_wins", "strength")
 
 
+def _lots(starts: DataFrame) -> DataFrame:
+    """Deal whole races into lots, laid out once for all steps. Any dealing gives the same sums."""
+    cores = starts.sparkSession.sparkContext.defaultParallelism
+    n_lots = max(4 * cores, starts.count() // _LOT_STARTS)
+    races = starts.select("sked_id", "driver_id", "finish_pos")
+    races = races.repartitionByRange(n_lots, "sked_id")
+    dealt = materialize(races.withColumn("lot", F.spark_partition_id()))
+    return dealt.repartition(shuffle_partitions(starts.sparkSession), "lot")
+
+
+def _wins_in_lots(lots: DataFrame, visits: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The ``lot_wins`` of all lots. ``visits`` lists each lot's drivers once."""
+    sent = visits.join(drivers.select("driver_id", "strength"), "driver_id")
+    return (
+        lots.groupBy("lot")
+        .cogroup(sent.groupBy("lot"))
+        .applyInArrow(lot_wins, "driver_id string, expected_wins double, variance double")
+    )
+
+
 def _fields(starts: DataFrame) -> DataFrame:
     """Who is in which field, laid out once for the join with every step's strengths.
 
@@ -108,7 +138,7 @@ def _with_first_guess(drivers: DataFrame, starts: DataFrame) -> DataFrame:
     return materialize(placed.select(*kept, guess.alias("strength")))
 
 
-def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame:
+def _solve(drivers: DataFrame, lots: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame:
     """Take a Newton step for every driver at once until all are in balance.
 
     Whenever mixing the recent steps stops helping, it starts afresh with shorter ones.
@@ -118,11 +148,16 @@ def _solve(drivers: DataFrame, fields: DataFrame, tolerance: float) -> DataFrame
     drivers = drivers.withColumns({"errors": nothing, "targets": nothing})
     spread = drivers.agg(F.max("strength") - F.min("strength")).first()[0] or 0.0
     n_kept, damping, best, since_best = 0, 1.0, np.inf, 0
+    visits, has_large = materialize(lots.select("lot", "driver_id").distinct()), fields.count() > 0
+    sums = [F.sum(name).alias(name) for name in ("expected_wins", "variance")]
     with succession(drivers.sparkSession) as advance:
         for _ in range(MAX_STEPS):
             salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
-            members = fields.join(drivers.select("driver_id", salts, "strength"), _SEAT).persist()
-            expected = drivers.join(duels.expected_wins(members, spread, grid_error), "driver_id")
+            members = fields.join(drivers.select("driver_id", salts, "strength"), _SEAT)
+            wins = _wins_in_lots(lots, visits, drivers)
+            if has_large:
+                wins = wins.union(duels.expected_wins(members.persist(), spread, grid_error))
+            expected = drivers.join(wins.groupBy("driver_id").agg(*sums), "driver_id")
             drivers = advance(_with_step(expected, n_kept, damping, (tolerance - grid_error) / 2))
             members.unpersist()
             error, spread, mix = _take_stock(drivers, n_kept + 1, tolerance)

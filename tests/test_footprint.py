@@ -2,11 +2,13 @@
 
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from raceform.jobs.refresh import run_stages
+from raceform.models import strengths
 from raceform.operators import sieve
 from raceform.plans import features, quality, versions
 from raceform.schemas import SCHEMAS
@@ -149,3 +151,19 @@ def test_finding_the_coming_races_leaves_past_results_in_place(results, shuffled
     past, entries = results.where("sked_id < 98"), results.where("sked_id > 95")
     rows, n_shuffled = shuffled(lambda: features.upcoming_entrants(results, past, entries))
     assert sorted(row.row_id for row in rows) == list(range(980, 1000)) and n_shuffled < 600
+
+
+@pytest.mark.parametrize("ordinary_field", [4, 256])
+def test_races_in_lots_and_on_the_grid_give_balanced_strengths(spark, monkeypatch, ordinary_field):
+    monkeypatch.setattr(strengths, "_ORDINARY_FIELD", ordinary_field)
+    if ordinary_field > 5:
+        monkeypatch.setattr(strengths.duels, "expected_wins", None)
+    races = [{"a": 1, "b": 2, "c": 2}, {"c": 1, "a": 2}, {"b": 1, "d": 1, "a": 3, "e": 4, "c": 5}]
+    starts = [(n, name, float(p)) for n, race in enumerate(races) for name, p in race.items()]
+    finishers = spark.createDataFrame(starts, "sked_id long, driver_id string, finish_pos double")
+    rated = {row.driver_id: row for row in strengths.h2h_strengths(finishers).collect()}
+    assert len(rated) == 5
+    for name, own in rated.items():
+        rivals = [r for race in races if name in race for r in race if race[r] != race[name]]
+        expected = sum(1 / (1 + np.exp(rated[r].strength - own.strength)) for r in rivals)
+        assert abs(own.n_wins - expected - own.strength) <= 1e-3 * (len(rivals) + 1)
