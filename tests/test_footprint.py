@@ -171,10 +171,17 @@ def test_races_in_lots_and_on_the_grid_give_balanced_strengths(spark, monkeypatc
 
 @pytest.fixture(scope="module")
 def question(spark):
-    return input_table(spark, "matchup_requests", [{"driver_a": "D11", "driver_b": "d12"}])
+    asked = [{"request_id": 1, "driver_a": "D11", "driver_b": "d12"}]
+    return input_table(spark, "matchup_requests", asked * 200)
 
 
 def test_a_question_shuffles_only_the_drivers_that_it_names(results, question, shuffled):
     index = materialize(head_to_head.name_index(features.finish_targets(results)))
     [answer], n_shuffled = shuffled(lambda: head_to_head.resolve_requests(question, index))
     assert (answer.driver_a_id, answer.driver_b_id) == ("d11", "d12") and n_shuffled < 50
+
+
+def test_a_lookup_indexes_only_the_drivers_asked_about(results, question, shuffled):
+    form = features.finish_targets(results)
+    [answer], n_shuffled = shuffled(lambda: head_to_head.lookup_matchups(form, question))
+    assert (answer.outcome, answer.driver_a_id) == ("ok", "d11") and n_shuffled < 300
