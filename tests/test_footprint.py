@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from raceform.jobs.refresh import run_stages
 from raceform.models import strengths
-from raceform.operators import sieve
+from raceform.operators import pairs, sieve
 from raceform.plans import features, head_to_head, quality, versions
 from raceform.schemas import SCHEMAS
 from raceform.session import TASK_BYTES_SETTING, shuffle_partitions, side_by_side
@@ -185,3 +185,10 @@ def test_a_lookup_indexes_only_the_drivers_asked_about(results, question, shuffl
     form = features.finish_targets(results)
     [answer], n_shuffled = shuffled(lambda: head_to_head.lookup_matchups(form, question))
     assert (answer.outcome, answer.driver_a_id) == ("ok", "d11") and n_shuffled < 300
+
+
+def test_sampling_shuffles_the_drivers_of_ordinary_races_once(results, shuffled):
+    cars = results.where("row_id < 1000").select("sked_id", "driver_id")
+    sampled = pairs.sample_pairs(cars, ["sked_id"], "driver_id", 6, seed=1)
+    rows, n_shuffled = shuffled(lambda: sampled)
+    assert [row.group_size for row in rows] == [10] * 600 and n_shuffled == 1000
