@@ -192,3 +192,10 @@ def test_sampling_shuffles_the_drivers_of_ordinary_races_once(results, shuffled)
     sampled = pairs.sample_pairs(cars, ["sked_id"], "driver_id", 6, seed=1)
     rows, n_shuffled = shuffled(lambda: sampled)
     assert [row.group_size for row in rows] == [10] * 600 and n_shuffled == 1000
+
+
+def test_pairing_shuffles_the_drivers_of_ordinary_races_once_per_side(results, shuffled):
+    cars = results.where("row_id < 1000").select("sked_id", "driver_id")
+    paired = pairs.every_pair(cars, ["sked_id"], "driver_id")
+    rows, n_shuffled = shuffled(lambda: paired)
+    assert len(rows) == 4500 and n_shuffled <= 2000
