@@ -17,6 +17,7 @@ from raceform.sources.files import Location
 from raceform.sources.formats import with_declared
 from raceform.sources.scratch import materialize, scratch_scope
 from raceform.sources.warehouse import Warehouse
+from raceform.streaming.tables import StreamTable
 from tests.support import input_table, values
 
 
@@ -199,3 +200,12 @@ def test_pairing_shuffles_the_drivers_of_ordinary_races_once_per_side(results, s
     paired = pairs.every_pair(cars, ["sked_id"], "driver_id")
     rows, n_shuffled = shuffled(lambda: paired)
     assert len(rows) == 4500 and n_shuffled <= 2000
+
+
+def test_reading_a_few_keys_does_not_shuffle_a_stream_table(spark, results, shuffled, tmp_path):
+    table = StreamTable(Location(spark, tmp_path))
+    table.add(results, 0)
+    wanted = results.where("row_id >= 1000").select("sked_id", "driver_id")
+    rows, n_shuffled = shuffled(lambda: table.read(only=wanted))
+    assert sorted(row.row_id for row in rows) == [*range(5), *range(1000, 1005)]
+    assert n_shuffled < 50
