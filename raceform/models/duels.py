@@ -19,6 +19,12 @@ _GRID_ERROR_FACTOR = 0.0035
 _FEW_POINTS = 80
 
 
+def grid(spread: float, error: float) -> tuple[float, bool]:
+    """The grid's spacing, and whether drivers read their wins off its nearest point."""
+    spacing = (error / _GRID_ERROR_FACTOR) ** 0.25
+    return spacing, spread / spacing > _FEW_POINTS
+
+
 def expected_wins(members: DataFrame, spread: float, error: float) -> DataFrame:
     """Per driver, the ``expected_wins`` over all their fields and the ``variance`` of those wins.
 
@@ -26,8 +32,8 @@ def expected_wins(members: DataFrame, spread: float, error: float) -> DataFrame:
     about ``spread`` apart at most. Each duel's chance is right to within ``error``. Drivers meet
     themselves too.
     """
-    spacing = (error / _GRID_ERROR_FACTOR) ** 0.25
-    meet = _meet_every_point if spread / spacing <= _FEW_POINTS else _read_off_nearest_point
+    spacing, by_nearest = grid(spread, error)
+    meet = _read_off_nearest_point if by_nearest else _meet_every_point
     sign = F.when(F.col("is_tie"), -1).otherwise(1)
     return (
         meet(members, _density(members, spacing), spacing)

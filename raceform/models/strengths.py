@@ -6,7 +6,7 @@ expected wins, equal their strength.
 
 Duels are never listed: wins follow from a race's tally of places. For the expected wins, ordinary
 races stay put in lots, to which each step sends only their drivers' strengths. Large races are
-spread over all tasks and go by the grid of ``duels``.
+spread over all tasks. Both go by the grid of ``duels``.
 """
 
 import logging
@@ -39,7 +39,7 @@ _STARTS_PER_SALT = 10_000
 _SEAT = ["driver_id", "salt"]
 
 # Races of up to this many finishers are worked out whole, in lots of about so many starts.
-_ORDINARY_FIELD = 256
+_ORDINARY_FIELD = 10_000
 _LOT_STARTS = 250_000
 
 
@@ -85,13 +85,18 @@ def _lots(starts: DataFrame) -> DataFrame:
     return dealt.repartition(shuffle_partitions(starts.sparkSession), "lot")
 
 
-def _wins_in_lots(lots: DataFrame, visits: DataFrame, drivers: DataFrame) -> DataFrame:
+def _wins_in_lots(
+    lots: DataFrame, visits: DataFrame, drivers: DataFrame, grid: tuple[float, bool]
+) -> DataFrame:
     """The ``lot_wins`` of all lots. ``visits`` lists each lot's drivers once."""
     sent = visits.join(drivers.select("driver_id", "strength"), "driver_id")
     return (
         lots.groupBy("lot")
         .cogroup(sent.groupBy("lot"))
-        .applyInArrow(lot_wins, "driver_id string, expected_wins double, variance double")
+        .applyInArrow(
+            lambda starts, rated: lot_wins(starts, rated, *grid),
+            f"driver_id {dict(lots.dtypes)['driver_id']}, expected_wins double, variance double",
+        )
     )
 
 
@@ -154,7 +159,7 @@ def _solve(drivers: DataFrame, lots: DataFrame, fields: DataFrame, tolerance: fl
         for _ in range(MAX_STEPS):
             salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
             members = fields.join(drivers.select("driver_id", salts, "strength"), _SEAT)
-            wins = _wins_in_lots(lots, visits, drivers)
+            wins = _wins_in_lots(lots, visits, drivers, duels.grid(spread, grid_error))
             if has_large:
                 wins = wins.union(duels.expected_wins(members.persist(), spread, grid_error))
             expected = drivers.join(wins.groupBy("driver_id").agg(*sums), "driver_id")
