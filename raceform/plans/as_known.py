@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from raceform.functions.dates import utc_date
 from raceform.operators.joins import join_on, look_up
 from raceform.operators.keyed import ascending, descending, keep_last, top_per_key
+from raceform.operators.sieve import settle_repeats
 from raceform.plans.features import HISTORY_ORDER, with_real_dates
-from raceform.plans.versions import identified, latest
+from raceform.plans.versions import identified, latest_stored
 from raceform.schemas import RESULT_KEY
 from raceform.sources.scratch import materialize
 
@@ -28,9 +29,8 @@ _PERIOD_DAYS = 64
 def form_as_known(results: DataFrame, span: int = 10) -> DataFrame:
     """One row per race and driver, with the form that the rows loaded before race day gave."""
     rows = with_real_dates(identified(results)).where(F.col("race_date").isNotNull())
-    starts = materialize(
-        latest(rows).select(*RESULT_KEY, "race_date", F.unix_date("race_date").alias("morning"))
-    )
+    morning = F.unix_date("race_date").alias("morning")
+    starts = materialize(latest_stored(rows).select(*RESULT_KEY, "race_date", morning))
     mornings = starts.select("driver_id", "morning").distinct()
     # One spare, since an earlier version of the race itself may be among the most recent.
     known = _recent_races(_versions(rows), mornings, span + 1)
@@ -53,21 +53,26 @@ def form_as_known(results: DataFrame, span: int = 10) -> DataFrame:
     )
 
 
-def _versions(rows: DataFrame) -> DataFrame:
-    """Each version with the mornings on which it counts: from ``since`` to before ``until``."""
-    loaded = rows.withColumn("visible", F.unix_date(utc_date("loaded_at")) + 1)
+def _until_corrected(loaded: DataFrame) -> DataFrame:
+    """Each day's last version of a result, which stands ``until`` a correction is visible."""
     one_per_day = keep_last(loaded, [*RESULT_KEY, "visible"], ["row_id"])
     corrections = (
         Window.partitionBy(*RESULT_KEY)
         .orderBy(F.desc("row_id"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return one_per_day.select(
+    return one_per_day.withColumn("until", F.min("visible").over(corrections))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Each version with the mornings on which it counts: from ``since`` to before ``until``."""
+    loaded = rows.withColumn("visible", F.unix_date(utc_date("loaded_at")) + 1).drop("until")
+    return settle_repeats(loaded, [RESULT_KEY], _until_corrected).select(
         "driver_id",
         *HISTORY_ORDER,
         "finish_pos",
         F.greatest("visible", F.unix_date("race_date") + 1).alias("since"),
-        F.min("visible").over(corrections).alias("until"),
+        "until",
     ).where(F.col("until").isNull() | (F.col("since") < F.col("until")))
 
 

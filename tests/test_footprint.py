@@ -11,7 +11,7 @@ from raceform.jobs.refresh import run_stages
 from raceform.models import duels, strengths
 from raceform.models.fields import lot_wins
 from raceform.operators import pairs, sieve
-from raceform.plans import features, head_to_head, quality, versions
+from raceform.plans import as_known, features, head_to_head, quality, versions
 from raceform.schemas import SCHEMAS
 from raceform.session import TASK_BYTES_SETTING, shuffle_partitions, side_by_side
 from raceform.sources.files import Location
@@ -219,3 +219,12 @@ def test_a_lot_gives_the_same_expected_wins_as_spark(spark, spread):
     members = starts.withColumns({"is_tie": F.lit(False), "place": F.lit(0.0)})
     found = lot_wins(starts.toArrow(), starts.toArrow(), *duels.grid(spread, 2e-4))
     assert_same_rows(found, duels.expected_wins(members, spread, 2e-4), 1e-12)
+
+
+def test_only_corrected_results_are_shuffled_to_date_their_versions(results, shuffled):
+    day = F.floor(F.col("row_id") / 1000) + 20_000
+    loaded = results.withColumn("loaded_at", F.timestamp_seconds(day * 86_400))
+    spans = as_known._versions(features.with_real_dates(loaded))
+    rows, n_shuffled = shuffled(lambda: spans)
+    assert len(rows) == 1005 and [row.until for row in rows if row.until] == [20_002] * 5
+    assert n_shuffled < 50
