@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raceform.models.predictors import Models
+from raceform.models.predictors import Models, Trees
 
 
 def input_effects(
@@ -17,10 +17,21 @@ def input_effects(
     The effect is the prediction less what it would be if that input alone had its training median.
     This works for any family of model. A missing input is read as its median and has no effect.
     """
-    model = replace(models, predictors={prediction: models.predictors[prediction]})
+    predictor = models.predictors[prediction]
+    model = replace(models, predictors={prediction: predictor})
     inputs = F.map_from_arrays(
         F.lit(list(model.medians)), F.array(*model.medians).cast("array<double>")
     )
+    if isinstance(predictor, Trees):
+        # Trees take all cases of a row at once, and skip those that change none of its inputs.
+        sums = F.col("_sums")
+        forecast, blanked = predictor.from_sum(sums[0]), predictor.from_sum(sums[F.col("_n") + 1])
+        named = ("input_name", "input_value")
+        return (
+            rows.withColumn("_sums", predictor.blanked_sums(model.medians))
+            .select(*kept, sums, F.posexplode(inputs).alias("_n", *named))
+            .select(*kept, forecast.alias(prediction), *named, (forecast - blanked).alias("effect"))
+        )
     cases = (
         model.score(rows.select(*kept, *model.medians))
         .withColumnRenamed(prediction, "_as_forecast")

@@ -53,3 +53,15 @@ def test_batches_get_the_predictions_that_mllib_gives_each_row(rows, monkeypatch
     monkeypatch.setattr(Transformer, "transform", None)
     ours = Trees(ensemble).add_to(odd, "guess", MEDIANS).toPandas().sort_values("id")
     np.testing.assert_allclose(ours.guess, expected, rtol=1e-14)
+
+
+def test_effects_are_found_before_rows_are_repeated_per_input(rows):
+    ensemble = fitted(RandomForestRegressor(labelCol="amount"), rows)
+    models = Models("baseline", MEDIANS, {"guess": Trees(ensemble)}, None)
+    effects = explain.input_effects(models, "guess", rows, ["id"])
+    plan = effects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 1 and plan.index("Generate") < plan.index("EvalPython")
+    ours, forecast = effects.toPandas().sort_values("id"), by_mllib(ensemble, rows)
+    for name in MEDIANS:
+        blanked = by_mllib(ensemble, rows.withColumn(name, F.lit(None)))
+        np.testing.assert_array_equal(ours.effect[ours.input_name == name], forecast - blanked)
