@@ -65,3 +65,15 @@ def test_effects_are_found_before_rows_are_repeated_per_input(rows):
     for name in MEDIANS:
         blanked = by_mllib(ensemble, rows.withColumn(name, F.lit(None)))
         np.testing.assert_array_equal(ours.effect[ours.input_name == name], forecast - blanked)
+
+
+@pytest.mark.parametrize("n_inputs", [1, 4, 5])
+def test_inputs_counted_in_pairs_get_their_own_histograms(n_inputs):
+    random = np.random.default_rng(0)
+    bins = random.integers(64, size=(n_inputs, 999), dtype=np.uint8)
+    nodes, terms = random.integers(20, size=999, dtype=np.uint8), 1 + 1j * np.arange(999)
+    ours, expected = histograms.Histograms(n_inputs, 20, 64), np.zeros((n_inputs, 20, 64), complex)
+    ours.add(histograms.pair_codes(bins, 64), nodes, terms)
+    for line, own in zip(expected, bins):
+        np.add.at(line, (nodes, own), terms)
+    np.testing.assert_array_equal(ours.sums(), expected)
