@@ -77,3 +77,20 @@ def test_inputs_counted_in_pairs_get_their_own_histograms(n_inputs):
     for line, own in zip(expected, bins):
         np.add.at(line, (nodes, own), terms)
     np.testing.assert_array_equal(ours.sums(), expected)
+
+
+def test_models_boosted_together_equal_those_that_mllib_boosts_singly(rows, configure, monkeypatch):
+    split = Split.of(rows, "amount", ["id"])
+    labels = {"amounts": {"guess": "amount"}, "chances": {"flat": "even", "chance": "high"}}
+
+    def predictions():
+        models = fit_models(split, list(MEDIANS), **labels, family="boosted", n_trees=4)
+        return models.score(split.train).toPandas()[["guess", "flat", "chance"]]
+
+    expected = predictions()
+    configure(SMALL_GROUP_SETTING, "8")
+    for booster in (GBTRegressor, GBTClassifier):
+        monkeypatch.setattr(booster, "fit", None)
+    monkeypatch.setattr("raceform.models.boosting._BLOCK_ROWS", 300)
+    monkeypatch.setattr("raceform.models.boosting._CHAINED_ROUNDS", 2)
+    np.testing.assert_allclose(predictions(), expected, atol=1e-5)
