@@ -94,3 +94,17 @@ def test_models_boosted_together_equal_those_that_mllib_boosts_singly(rows, conf
     monkeypatch.setattr("raceform.models.boosting._BLOCK_ROWS", 300)
     monkeypatch.setattr("raceform.models.boosting._CHAINED_ROUNDS", 2)
     np.testing.assert_allclose(predictions(), expected, atol=1e-5)
+
+
+def test_a_chance_is_boosted_from_all_rows_and_leaves_nothing_cached(
+    spark, rows, configure, monkeypatch
+):
+    split = Split.of(rows, "high", ["id"])
+    configure(SMALL_GROUP_SETTING, "8")
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    [model] = trees.boost(split, MEDIANS, [], ["high"], n_trees=3)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert model.ensemble.treeWeights == [1, 0.05, 0.05]
+    roots = [tree._java_obj.rootNode() for tree in model.ensemble.trees]
+    assert [root.impurityStats().count() for root in roots] == [4000] * 3
