@@ -295,3 +295,9 @@ def test_forecasting_coming_races_leaves_past_features_in_place(
         )
     )
     assert len(rows) == 20 and n_shuffled < 900
+
+
+def test_a_model_fitted_for_a_comparison_needs_no_lookup_of_its_rows(spark, season_dir):
+    compared = forecasts.compare_actual(spark, season_dir)
+    assert "Join" not in compared._jdf.queryExecution().optimizedPlan().toString()
+    assert values(compared, "n_test") == [0] * 78 + [6] + [10] * 19
