@@ -301,3 +301,15 @@ def test_a_model_fitted_for_a_comparison_needs_no_lookup_of_its_rows(spark, seas
     compared = forecasts.compare_actual(spark, season_dir)
     assert "Join" not in compared._jdf.queryExecution().optimizedPlan().toString()
     assert values(compared, "n_test") == [0] * 78 + [6] + [10] * 19
+
+
+def test_a_weeks_forecast_keeps_no_scratch_tables_of_its_early_steps(
+    spark, season_dir, trained_dir, cut_small_groups, written
+):
+    models = f"{trained_dir}/models/race/baseline"
+    forecast = weekly.race_week_forecast(spark, season_dir, model_dir=models)
+    assert values(forecast, "driver_id") == ["d1", "d2"]
+    paths = list(written)
+    early = paths[: ["week_master" in path for path in paths].index(True)]
+    scratch = [path for path in early if path.endswith("/rows")]
+    assert scratch and not any(Location(spark, path).exists() for path in scratch)
