@@ -313,3 +313,20 @@ def test_a_weeks_forecast_keeps_no_scratch_tables_of_its_early_steps(
     early = paths[: ["week_master" in path for path in paths].index(True)]
     scratch = [path for path in early if path.endswith("/rows")]
     assert scratch and not any(Location(spark, path).exists() for path in scratch)
+
+
+@pytest.mark.parametrize("open_event", [0, None])
+def test_one_shuffle_of_the_cars_adds_grids_and_race_facts(
+    results, fixed_plans, cut_small_groups, open_event
+):
+    race = F.when(F.col("sked_id") > 20, open_event).otherwise(F.col("sked_id"))
+    name = F.format_string("d%d", "row_id")
+    cars = results.withColumns({"sked_id": race, "driver_id": name, "driver": name})
+    grids = cars.select("row_id", "sked_id", "driver_id", F.col("finish_pos").alias("start_pos"))
+    facts = cars.select("row_id", "sked_id", F.ifnull("sked_id", F.lit(-1)).alias("cautions"))
+    built = master.build_master(cars, cars.limit(0), grids, facts)
+    after_merging = [moved for moved in exchanges(built) if "row_id" not in moved]
+    assert len([moved for moved in after_merging if "track" in moved]) == 1
+    rows = built.collect()
+    assert len(rows) == 1005 and all(row.start_pos == row.finish_pos for row in rows)
+    assert all(row.cautions == (-1 if row.sked_id is None else row.sked_id) for row in rows)
