@@ -73,7 +73,9 @@ def featurize_prequal(spark: SparkSession, data_dir: str, out_dir: str | None =
 def featurize_postqual(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store results and entries with race and qualifying form, in ``features_postqual``."""
     store = Warehouse(spark, data_dir, out_dir)
-    built = canonical_sort(postqual_features(store, all_columns=True))
+    results, entries = map(store.current, ("race_results", "race_entries"))
+    qualifying = store.current_if_any("race_qualifying")
+    built = features.sorted_postqual_features(results, entries, qualifying)
     return store.publish("features_postqual", built).select(*POSTQUAL_COLUMNS)
 
 

@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 from raceform.functions.dates import to_race_date
 from raceform.functions.racing import flag, is_dnf, start_bucket
 from raceform.operators.joins import join_on, look_up
-from raceform.operators.keyed import union_tables
+from raceform.operators.keyed import ascending, union_tables
 from raceform.operators.ordered import Slices, Trailing, with_trailing
+from raceform.operators.placed import look_up_placed
 from raceform.operators.sieve import possible_matches, without_keys
 from raceform.plans.master import build_master
 from raceform.plans.versions import latest_stored
-from raceform.schemas import RESULT_KEY, SCHEMAS
-from raceform.sources.formats import cast_declared, with_declared
+from raceform.schemas import CANONICAL_ORDER, RESULT_KEY, SCHEMAS
+from raceform.sources.formats import cast_declared, quoted, with_declared
 from raceform.sources.scratch import materialize
 
 Mode = Literal["prequal", "postqual"]
@@ -66,6 +67,12 @@ QUALIFYING_FEATURES = tuple(measure.name for measure in rolling_qualifying())
 # Recomputing a feature can move it by rounding; smaller differences than this are no change.
 CHANGE_TOLERANCE = 1e-6
 
+# No merge and no feature looks at these columns.
+_DESCRIPTIONS = {
+    *("race_date_text", "track", "race_name_raw", "race_name", "track_type", "team", "make"),
+    *("pts", "laps", "led", "source_name", "source_rank", "source_url"),
+}
+
 _OUTCOME_INPUTS = StructType([SCHEMAS["race_results"][c] for c in ("finish_pos", "status")])
 _GRID_INPUTS = StructType([SCHEMAS["race_qualifying"][c] for c in ("start_pos", "qual_speed")])
 
@@ -139,6 +146,32 @@ def postqual_features(
     return featurize(build_master(results, entries, qualifying), "postqual", histories=histories)
 
 
+def sorted_postqual_features(
+    results: DataFrame, entries: DataFrame, qualifying: DataFrame | None
+) -> DataFrame:
+    """The ``postqual_features`` in canonical order, for storing with all columns.
+
+    Descriptions make up most of a row. They skip the shuffles by key and by driver, and meet their
+    row again in the sort.
+    """
+    keys, lean, descriptions = [*CANONICAL_ORDER, "_table", "_row"], [], []
+    for number, table in enumerate((results, entries)):
+        row = F.col("row_id") if "row_id" in table.columns else F.lit(0)
+        table = table.withColumns({"_table": F.lit(number), "_row": row})
+        blanks = {c: F.lit(None).cast(kind) for c, kind in table.dtypes if c in _DESCRIPTIONS}
+        lean.append(table.withColumns(blanks))
+        descriptions.append(with_real_dates(table).select(*keys, *blanks))
+    built, described = postqual_features(*lean, qualifying), union_tables(*descriptions)
+    whole = look_up_placed(
+        built.drop(*_DESCRIPTIONS.intersection(described.columns)),
+        described,
+        keys,
+        lambda both: both.repartitionByRange(*ascending(keys)),
+    )
+    columns = map(quoted, built.drop("_table", "_row").columns)
+    return whole.select(*columns).sortWithinPartitions(*ascending(CANONICAL_ORDER))
+
+
 def upcoming_rows(features: DataFrame, results: DataFrame) -> DataFrame:
     """The feature rows of races that have no results yet."""
     return join_on(features, results.select("sked_id").distinct(), ["sked_id"], "left_anti")
