@@ -15,7 +15,7 @@ from raceform.functions.dates import to_race_date, utc_date
 from raceform.operators.joins import look_up
 from raceform.operators.keyed import descending, keep_last, top_per_key, upsert
 from raceform.operators.layout import use_all_cores
-from raceform.operators.ordered import sort_key
+from raceform.operators.ordered import sort_key, task_share
 from raceform.plans.features import HISTORY_ORDER, finish_targets, with_real_dates
 from raceform.plans.form import closing_form
 from raceform.plans.pages import PARSED_COLUMNS, barren_pages, parse_pages
@@ -31,6 +31,9 @@ from raceform.streaming.tables import StreamTable, into, newest_by
 FORM_SPAN = 10
 KEPT_RACES = 2 * FORM_SPAN
 
+# Looking up a large batch's keys moves more rows than reading a history this many times its size.
+_HISTORY_PER_BATCH = 4
+
 # A result that is loaded more than this many days after its race is late.
 LATE_AFTER_DAYS = 7
 
@@ -116,6 +119,15 @@ def _recent_races(outcomes: DataFrame, known: DataFrame | None = None) -> DataFr
     )
 
 
+def _with_form(recent: DataFrame) -> DataFrame:
+    """Add the form over each driver's ``races``."""
+    # Under the driver id of the outer row, Spark sees that the races need no further shuffle.
+    races = recent.select(F.col("driver_id").alias("_driver"), F.inline_outer("races"))
+    races = races.drop("driver_id").withColumnRenamed("_driver", "driver_id")
+    form = closing_form(races, [FORM_SPAN]).withColumn("n_recent", F.col("n_recent").cast("int"))
+    return form.join(recent, "driver_id")
+
+
 def stream_driver_form(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
@@ -123,25 +135,26 @@ def stream_driver_form(
 
     A batch reads only its own races from ``live_outcomes``, and its own drivers' last twenty. The
     spare ten are for corrections, which can move a race back in time and bring an older one into
-    the form again. Only a driver who runs out of spares has their whole career read.
+    the form again. Only a driver who runs out of spares has their whole career read. A backlog
+    that makes up much of the history is not looked up: all form is taken afresh, in one pass.
     """
     store = Warehouse(spark, data_dir, out_dir)
     history = StreamTable(store.outputs / "live_outcomes", latest, Bucketing(["sked_id"]))
     by_driver = newest_by("driver_id"), Bucketing(["driver_id"])
-    form = StreamTable(store.outputs / "live_driver_form", *by_driver)
+    form = StreamTable(store.outputs / "live_driver_form", *by_driver, settled=True)
 
     def update(arrived: DataFrame, batch_id: int) -> DataFrame:
         history.add(arrived, batch_id)
+        if arrived.count() > max(task_share(spark, 0), history.most_rows() // _HISTORY_PER_BATCH):
+            return materialize(_with_form(_recent_races(history.read())))
         known = form.read(only=arrived.select("driver_id")) if batch_id else None
-        recent = materialize(_recent_races(history.read(only=arrived.select(*RESULT_KEY)), known))
+        own = history.read(only=arrived.select(*RESULT_KEY))
+        recent = materialize(_with_form(_recent_races(own, known)))
         spent = recent.where(F.isnotnull("floor") & (F.size("races") < FORM_SPAN))
-        if not spent.isEmpty():
-            careers = history.read(only=spent.select("driver_id"))
-            recent = materialize(upsert(recent, _recent_races(careers), ["driver_id"]))
-        current = closing_form(recent.select(F.inline("races")), [FORM_SPAN]).join(
-            recent, "driver_id"
-        )
-        return current.withColumn("n_recent", F.col("n_recent").cast("int"))
+        if spent.isEmpty():
+            return recent
+        careers = history.read(only=spent.select("driver_id"))
+        return materialize(upsert(recent, _with_form(_recent_races(careers)), ["driver_id"]))
 
     def stream(results: DataFrame) -> DataStreamWriter:
         dated = with_real_dates(identified(results)).where(F.col("race_date").isNotNull())
