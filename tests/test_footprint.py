@@ -349,3 +349,8 @@ def test_descriptions_are_shuffled_only_to_sort_the_features(
 def test_a_backlog_is_not_looked_up_in_the_history(spark, messy_dir, cut_small_groups, monkeypatch):
     monkeypatch.setattr("raceform.streaming.tables.join_on", None)
     assert_same_rows(stream_driver_form(spark, messy_dir), stated(messy_dir, "stream_driver_form"))
+
+
+def test_training_pairs_carry_no_names_or_race_context(spark, season_dir, written):
+    assert train_h2h_model(spark, season_dir).count() == 98 * 45 // 5
+    assert not any({"driver", "driver_a", "track_type"} & {*t.columns} for t in written.values())
