@@ -94,5 +94,5 @@ def succession(spark: SparkSession, keep: int = 1) -> Iterator[Callable[[DataFra
 def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
     path = f"{folder}/rows"
     with releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -354,3 +354,8 @@ def test_a_backlog_is_not_looked_up_in_the_history(spark, messy_dir, cut_small_g
 def test_training_pairs_carry_no_names_or_race_context(spark, season_dir, written):
     assert train_h2h_model(spark, season_dir).count() == 98 * 45 // 5
     assert not any({"driver", "driver_a", "track_type"} & {*t.columns} for t in written.values())
+
+
+def test_an_export_is_numbered_from_a_tightly_compressed_copy(spark, season_dir):
+    files = storage.export_results_csv(spark, season_dir).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
