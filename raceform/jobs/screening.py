@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raceform.jobs.features import POSTQUAL_COLUMNS, postqual_features, prequal_features
+from raceform.jobs.features import prequal_features
 from raceform.models import experiments, series
 from raceform.models.inputs import RESULT_INPUTS, Split, labelled_rows, median_impute
 from raceform.operators import split
 from raceform.operators.ordered import Slices
 from raceform.plans import screening
-from raceform.plans.features import TARGETS, with_real_dates
+from raceform.plans.features import TARGETS, feature_sources, postqual_features, with_real_dates
 from raceform.plans.versions import latest
 from raceform.schemas import CANONICAL_ORDER, RESULT_KEY
 from raceform.sources.scratch import materialize
@@ -102,7 +102,11 @@ def compare_feature_modes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """What the current start and speed, and qualifying form, add to the top-10 model."""
-    features = postqual_features(Warehouse(spark, data_dir, out_dir)).select(*POSTQUAL_COLUMNS)
+    store = Warehouse(spark, data_dir, out_dir)
+    tables = (feature_sources(store.current(name)) for name in ("race_results", "race_entries"))
+    features = postqual_features(*tables, store.current_if_any("race_qualifying")).select(
+        *CANONICAL_ORDER, "target_finish", experiments.LABEL, *experiments.INPUT_SETS["postqual"]
+    )
     return experiments.compare_input_sets(Split.of(materialize(labelled_rows(features))))
 
 

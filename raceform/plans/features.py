@@ -20,7 +20,7 @@ from raceform.operators.placed import look_up_placed
 from raceform.operators.sieve import possible_matches, without_keys
 from raceform.plans.master import build_master
 from raceform.plans.versions import latest_stored
-from raceform.schemas import CANONICAL_ORDER, RESULT_KEY, SCHEMAS
+from raceform.schemas import CANONICAL_ORDER, FALLBACK_KEY, RACE_KEYS, RESULT_KEY, SCHEMAS
 from raceform.sources.formats import cast_declared, quoted, with_declared
 from raceform.sources.scratch import materialize
 
@@ -77,6 +77,13 @@ _OUTCOME_INPUTS = StructType([SCHEMAS["race_results"][c] for c in ("finish_pos",
 _GRID_INPUTS = StructType([SCHEMAS["race_qualifying"][c] for c in ("start_pos", "qual_speed")])
 
 
+def feature_sources(rows: DataFrame) -> DataFrame:
+    """Results or entries with only the columns that identify a row or go into its features."""
+    needed = {*RACE_KEYS, *CANONICAL_ORDER, *FALLBACK_KEY, "row_id"}
+    needed |= {*_OUTCOME_INPUTS.names, "start_pos"}
+    return rows.select(*[name for name in rows.columns if name in needed])
+
+
 def with_real_dates(rows: DataFrame) -> DataFrame:
     """Turn ``race_date`` into a date, null where the text is not a real one."""
     if dict(rows.dtypes)["race_date"] == "date":

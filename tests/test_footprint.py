@@ -359,3 +359,8 @@ def test_training_pairs_carry_no_names_or_race_context(spark, season_dir, writte
 def test_an_export_is_numbered_from_a_tightly_compressed_copy(spark, season_dir):
     files = storage.export_results_csv(spark, season_dir).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_comparing_input_sets_stores_no_descriptions(spark, season_dir, written):
+    assert values(screening.compare_feature_modes(spark, season_dir), "n_train") == [784] * 3
+    assert not any({"team", "make", "track_type"} & {*t.columns} for t in written.values())
