@@ -364,3 +364,13 @@ def test_an_export_is_numbered_from_a_tightly_compressed_copy(spark, season_dir)
 def test_comparing_input_sets_stores_no_descriptions(spark, season_dir, written):
     assert values(screening.compare_feature_modes(spark, season_dir), "n_train") == [784] * 3
     assert not any({"team", "make", "track_type"} & {*t.columns} for t in written.values())
+
+
+def test_race_cards_store_no_descriptions_of_a_hot_drivers_table(
+    results, cut_small_groups, written
+):
+    driver = F.when(F.col("row_id") % 10 == 0, "guest").otherwise(F.col("driver_id"))
+    cars = results.withColumn("driver_id", driver).where("row_id % 10 < 3")
+    assert values(form.race_cards(cars), "form_rank") == [1, 2, 3]
+    stored = {name for table in written.values() for name in table.columns}
+    assert "target_finish" in stored and not stored & {"team", "race_name", "source_url"}
