@@ -1,18 +1,25 @@
 """Scoring and growing trees by batches of rows, against MLlib doing it row by row."""
 
+from collections import Counter
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from raceform.models import explain, histograms, trees
+from raceform.models import blocks, explain, histograms, trees
 from raceform.models.inputs import Split
 from raceform.models.predictors import Models, Trees, tree_vector
 from raceform.models.training import fit_models
 from raceform.operators.ordered import SMALL_GROUP_SETTING
+from raceform.sources.files import Location
+from raceform.sources.scratch import shared_folder
 
 MEDIANS = {"x": 0.7, "y": 1.0, "z": 3.0}
 
@@ -33,6 +40,10 @@ def by_mllib(ensemble, rows):
     return np.array(scored.orderBy("id").select(value).collect()).ravel()
 
 
+def predicted(model, rows):
+    return model.add_to(rows, "guess", MEDIANS).toPandas().sort_values("id").guess
+
+
 def fitted(learner, rows):
     return learner.fit(rows.withColumn("features", tree_vector(MEDIANS)))
 
@@ -108,3 +119,70 @@ def test_a_chance_is_boosted_from_all_rows_and_leaves_nothing_cached(
     assert model.ensemble.treeWeights == [1, 0.05, 0.05]
     roots = [tree._java_obj.rootNode() for tree in model.ensemble.trees]
     assert [root.impurityStats().count() for root in roots] == [4000] * 3
+
+
+@pytest.mark.usefixtures("cut_small_groups")
+def test_a_boosting_pass_sends_python_only_the_margins(spark, rows, monkeypatch):
+    split, sent, reduce = Split.of(rows, "high", ["id"]), [], RDD.reduce
+
+    def measured(parts, add):
+        total, cached = reduce(parts, add), parts.prev.id()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        sent.extend(info.memSize() for info in stored if info.id() == cached)
+        return total
+
+    monkeypatch.setattr(RDD, "reduce", measured)
+    trees.boost(split, MEDIANS, [], ["high"], n_trees=2)
+    assert len(sent) == 12 and max(sent) < 5 * split.end.n_rows
+    assert not shared_folder(spark).names("blocks-*")
+
+
+@pytest.mark.usefixtures("cut_small_groups")
+def test_boosting_applies_no_tree_more_than_twice(rows, monkeypatch):
+    applied = Counter()
+
+    def counting(function, **arguments):
+        applied.update(map(id, arguments.get("rounds", [])))
+        return partial(function, **arguments)
+
+    def chances():
+        [model] = trees.boost(Split.of(rows, "high", ["id"]), MEDIANS, [], ["high"], n_trees=5)
+        return predicted(model, rows)
+
+    in_one_chain = chances()
+    monkeypatch.setattr("raceform.models.boosting.partial", counting)
+    monkeypatch.setattr("raceform.models.boosting._CHAINED_ROUNDS", 2)
+    np.testing.assert_array_equal(chances(), in_one_chain)
+    assert len(applied) == 4 and max(applied.values()) == 2
+
+
+@pytest.mark.usefixtures("cut_small_groups")
+def test_boosting_needs_no_mounted_shared_folder(rows, monkeypatch):
+    split = Split.of(rows, "amount", ["id"])
+
+    def predictions():
+        models = trees.boost(split, MEDIANS, ["amount"], ["high"], n_trees=2)
+        return [predicted(model, rows) for model in models]
+
+    expected = predictions()
+    monkeypatch.setattr(Location, "mounted_path", lambda self: None)
+    np.testing.assert_array_equal(predictions(), expected)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_blocks_keep_every_row_and_answer_every_cut(tmp_path, mounted):
+    bins = np.random.default_rng(0).integers(64, size=(3, 999), dtype=np.uint8)
+    table = pa.table({"label0": np.arange(999.0), **{f"x{n}": x for n, x in enumerate(bins)}})
+    tests = [(n, cut) for n in range(3) for cut in (*range(64), histograms.UNSPLIT)]
+    borders, folder, seen = [np.arange(63) + 0.5] * 3, str(tmp_path) if mounted else None, []
+    for batch in blocks.packed(table.to_batches(130), borders, 64, 301, folder):
+        [row] = batch.to_pylist()
+        block = row["n_rows"], *row["shape"], row["path" if mounted else "content"]
+        [labels], codes, planes = blocks.opened(block)
+        own = bins[:, labels.astype(int)]
+        np.testing.assert_array_equal(codes, histograms.pair_codes(own, 64))
+        expected = [np.packbits(own[n] > cut) for n, cut in tests]
+        np.testing.assert_array_equal(blocks.rows_above(planes, tests), expected)
+        seen.extend(labels)
+    assert seen == list(range(999))
