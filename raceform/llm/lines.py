@@ -2,7 +2,7 @@
 
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008). With all tokens in one order, rarest first, two
 similar lines must share one of their first few tokens (prefix filter), be of similar size (length
-filter), and have enough tokens left after the last one seen to be shared (positional filter). Pairs
+filter), and have enough tokens left from the first one that they share (positional filter). Pairs
 that pass are verified on the tokens themselves. Tokens are hashed for the filters only, where a
 collision can admit a pair but never reject one.
 
@@ -11,15 +11,19 @@ Equal lines collapse first, a semi-join clears the lines that have no candidate
 others meet the earliest holders of their tokens before those still standing meet the rest.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raceform.llm.tables import document_key, in_steps, keyed_texts
 from raceform.operators.keyed import keep_first, top_per_key
+from raceform.operators.sieve import possible_matches
 from raceform.sources.scratch import materialize
 
 THRESHOLD = 0.8
@@ -33,6 +37,7 @@ _REACHES = (1, 32)
 # Lines of this many tokens would fill a single word of parity bits, and get four.
 _LONG_LINE_TOKENS = 72
 _QUARTERS = ("parity_1", "parity_2", "parity_3")
+_QUARTER_BORDERS = (-(1 << 30), 0, 1 << 30)
 _DIGEST = ("digest_1", "digest_2")
 _OUTLINE = ("size", "parity", *_QUARTERS)
 
@@ -78,24 +83,43 @@ class _Bounds:
         both = one_size.cast("long") + other_size
         return overlap.cast("long") * (self.of + self.least) >= both * self.least
 
+    def widest_partner(self, size: Column, position: Column) -> Column:
+        """The largest line that can match one whose first ``position`` tokens it lacks."""
+        most_overlap = size.cast("long") - position
+        both = F.call_function("div", most_overlap * (self.of + self.least), F.lit(self.least))
+        return both - size
+
     def may_match(self) -> Column:
-        """The length filter on outlines ``a`` and ``b``, and the bound that their parities give.
+        """Whether the lines of postings ``a`` and ``b`` can match if they share no rarer token.
 
-        Each bit in which two parities differ stands for a token that only one of the lines has.
+        ``widest`` is the length filter and the positional filter in one.
         """
-        sizes = F.col("a.size").cast("long"), F.col("b.size").cast("long")
-        all_tokens, *quarters = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in _OUTLINE[1:])
-        quarters.append(reduce(lambda x, y: x.bitwiseXOR(y), quarters, all_tokens))
-
-        def few(unshared: Column) -> Column:
-            allowed = (sizes[0] + sizes[1]) * (self.of - self.least)
-            return unshared.cast("long") * (self.of + self.least) <= allowed
-
-        return (
-            few(F.bit_count(all_tokens))
-            & (F.least(*sizes) * self.of >= F.greatest(*sizes) * self.least)
-            & ((F.least(*sizes) < _LONG_LINE_TOKENS) | few(sum(map(F.bit_count, quarters))))
-        )
+        sizes_fit = (F.col("a.size") <= F.col("b.widest")) & (F.col("b.size") <= F.col("a.widest"))
+        return self._few_differ(_differences("parity")) & sizes_fit
+
+    def quarters_agree(self) -> Column:
+        """The bound that the four words of two long lines give."""
+        stored = [_differences(name) for name in _QUARTERS]
+        return self._few_differ(*stored, _xor(_differences("parity"), *stored))
+
+    def _few_differ(self, *words: Column) -> Column:
+        """Each bit in which two parities differ stands for a token that only one line has."""
+        # Doubles hold these whole numbers exactly, and need no overflow test in every pair.
+        unshared = reduce(add, (F.bit_count(word).cast("double") for word in words))
+        both = F.col("a.size").cast("double") + F.col("b.size")
+        return unshared * (self.of + self.least) <= both * (self.of - self.least)
+
+
+def _xor(*words: Column) -> Column:
+    return reduce(lambda one, other: one.bitwiseXOR(other), words)
+
+
+def _differences(name: str) -> Column:
+    return _xor(F.col(f"a.{name}"), F.col(f"b.{name}"))
+
+
+def _either_is_short() -> Column:
+    return F.least("a.size", "b.size") < _LONG_LINE_TOKENS
 
 
 def _with_removed(docs: DataFrame, threshold: float) -> DataFrame:
@@ -125,13 +149,15 @@ def _remaining_text() -> Column:
 
 
 def _has_tokens(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n")) != ""
+    """Most texts show it by their first byte, as all separators sort below ``!``."""
+    return (text >= "!") | (F.btrim(text, F.lit(" \t\r\n")) != "")
 
 
-def _folded_text() -> Column:
+def _folded(line: str) -> Column:
     """Lower case, with spaces as the only separators, which split far faster than a pattern."""
-    spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.lower(spaced)
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    needed = F.col(line).contains("\t") | F.col(line).contains("\r")
+    return F.lower(F.when(needed, spaced).otherwise(F.col(line)))
 
 
 def _tokens(line: Column | str) -> Column:
@@ -142,14 +168,25 @@ def _standing_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """Per ``doc``, the numbers of the lines with tokens that match no earlier line."""
     lines = materialize(_outlined(_distinct_lines(texts), bounds))
     suspects = materialize(_with_shared_tokens(lines, bounds))
-    wordings = materialize(_with_wording(suspects, texts))
-    matched, asked = lines.select("id").limit(0), _postings(suspects)
-    earliest = materialize(top_per_key(asked, ["token"], [F.asc("place")], max(_REACHES), "n"))
-    for met in [*(earliest.where(F.col("n") <= reach) for reach in _REACHES), asked]:
+    wordings = materialize(_wordings(suspects, texts, lines))
+    matched = _matched(suspects, wordings, bounds)
+    return _per_document(lines.join(matched, "id", "left_anti"), F.col("place.number"), "standing")
+
+
+def _matched(suspects: DataFrame, wordings: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The ``id`` of each suspect that matches an earlier one."""
+    matched, holders = suspects.select("id").limit(0), _postings(suspects)
+    earliest = materialize(top_per_key(holders, ["token"], [F.asc("place")], max(_REACHES), "n"))
+    for done, reach in pairwise((0, *_REACHES)):
         asking = _postings(suspects.join(matched, "id", "left_anti"))
+        met = earliest.where(F.col("n").between(done + 1, reach))
         pairs = _candidate_pairs(asking, met, bounds)
         matched = matched.union(materialize(_verified(pairs, wordings, bounds)))
-    return _per_document(lines.join(matched, "id", "left_anti"), F.col("place.number"), "standing")
+    unfinished = materialize(earliest.where(F.col("n") == max(_REACHES)).select("token"))
+    asking = _postings(suspects.join(matched, "id", "left_anti"))
+    asking, met = (side.join(unfinished, "token", "left_semi") for side in (asking, holders))
+    pairs = _candidate_pairs(asking, met, bounds)
+    return matched.union(materialize(_verified(pairs, wordings, bounds)))
 
 
 def _per_document(lines: DataFrame, value: Column, name: str) -> DataFrame:
@@ -171,29 +208,51 @@ def _rarity_levels(lines: DataFrame) -> Column:
     slots = lines.sparkSession.range(_RARITY_SLOTS).join(counts, "id", "left")
     level = F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING)
     in_order = F.sort_array(F.collect_list((F.col("id") * 128 + level).cast("int")))
-    levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
+    levels = F.transform(in_order, lambda entry: entry.bitwiseAND(127).cast("byte"))
     return slots.agg(levels).scalar()
 
 
-def _parity(tokens: Column, quarter: int | None = None) -> Column:
-    """64 bits, of which each token flips one; or each token of one quarter of all hashes."""
+def _parity(hashes: Column) -> Column:
+    """64 bits, of which each hash flips the one that its lowest six bits name."""
+    zero, one = (F.lit(n).cast("long") for n in (0, 1))
+    return F.aggregate(
+        hashes, zero, lambda bits, n: _xor(bits, F.call_function("shiftleft", one, n))
+    )
+
+
+def _with_parities(lines: DataFrame) -> DataFrame:
+    """Add the ``parity`` of all ``hashes`` and, for long lines, of three quarters of their range.
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = token.bitwiseAND(63).cast("int")
-        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-        if quarter is None:
-            return flipped
-        return F.when(token.bitwiseAND(3 << 6) == quarter << 6, flipped).otherwise(bits)
+    The quarters are cut out of the sorted hashes, so that each hash is folded only once.
+    """
+    is_long = F.col("size") >= _LONG_LINE_TOKENS
+    bordered = F.sort_array(F.concat("hashes", F.array(*map(F.lit, _QUARTER_BORDERS))))
+    found = F.array(*(F.array_position("bordered", border) for border in _QUARTER_BORDERS))
+    cuts = [F.lit(0), *(F.get("cuts", n) for n in range(3)), F.size("bordered") + 1]
+    quarters = [F.slice("bordered", low + 1, high - low - 1) for low, high in pairwise(cuts)]
+    first, *others = (_parity(F.get("parts", n)) for n in range(4))
+    return (
+        lines.withColumn("bordered", F.when(is_long, bordered))
+        .withColumn("cuts", found.cast("array<int>"))
+        .withColumn("parts", F.when(is_long, F.array(*quarters)).otherwise(F.array("hashes")))
+        .withColumns(dict(zip(_QUARTERS, others)))
+        .withColumn("parity", _xor(first, *map(F.zeroifnull, _QUARTERS)))
+    )
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+
+def _placed_lines(texts: DataFrame) -> DataFrame:
+    """Every ``line``, and its ``place``, which sorts earlier lines first."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    place = F.struct(F.isnull("doc.id").alias("nameless"), "doc.*", "number")
+    return lines.select(place.alias("place"), "line")
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The ``place`` of the first of each set of equal lines, and the ``hashes`` of its tokens."""
-    lines = texts.select("doc", F.posexplode(F.split(_folded_text(), "\n")).alias("number", "line"))
-    hashed = lines.where(F.ltrim("line") != "").select(
+    lines = _placed_lines(texts).where(_has_tokens(F.col("line")))
+    hashed = lines.withColumn("line", _folded("line")).select(
         *[F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST],
-        F.struct(F.isnull("doc.id").alias("nameless"), "doc.*", "number").alias("place"),
+        "place",
         F.transform(_tokens("line"), lambda token: F.hash(token)).alias("hashes"),
     )
     return keep_first(hashed, _DIGEST, ["place"])
@@ -210,74 +269,77 @@ def _outlined(lines: DataFrame, bounds: _Bounds) -> DataFrame:
         return F.shiftleft(level.cast("long"), 32) + token_hash
 
     # Used once and at once, the levels are inlined. Otherwise every row would get a copy.
+    tokens, size = F.sort_array(F.transform("hashes", by_rarity)), F.size("hashes")
+    prefix = F.slice(tokens, 1, bounds.prefix_size(size))
     ordered = lines.withColumn("levels", _rarity_levels(lines)).select(
-        "place", F.sort_array(F.transform("hashes", by_rarity)).alias("tokens")
-    )
-    tokens, size = F.col("tokens"), F.size("tokens")
-    return ordered.select(
-        "place",
-        F.slice(tokens, 1, bounds.prefix_size(size)).alias("prefix"),
-        size.alias("size"),
-        _parity(tokens).alias("parity"),
-        *[
-            F.when(size >= _LONG_LINE_TOKENS, _parity(tokens, quarter)).alias(name)
-            for quarter, name in enumerate(_QUARTERS, 1)
-        ],
-        F.monotonically_increasing_id().alias("id"),
+        "place", "hashes", prefix.alias("prefix"), size.alias("size")
     )
+    line_id = F.monotonically_increasing_id().alias("id")
+    return _with_parities(ordered).select("place", "prefix", *_OUTLINE, line_id)
 
 
 def _with_shared_tokens(lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The lines that may match another, with the prefix tokens that are ``shared`` with one."""
+    """The lines that may match another, with the tokens that may be the first ``shared`` with one.
 
-    def postings(rows: DataFrame) -> DataFrame:
-        return rows.select(*_OUTLINE, "id", F.posexplode("prefix").alias("position", "token"))
-
-    crowded = _CROWDED_LEVEL << 32
-    probed = postings(lines).where(F.col("token") < crowded)
-    meet = (F.col("a.token") == F.col("b.token")) & bounds.may_match()
-    # With all columns in use and in their stored order, the two sides share one shuffle.
-    meet &= (F.col("a.id") != F.col("b.id")) & (F.col("a.position") + F.col("b.position") >= 0)
-    unprobed = postings(lines.where(F.element_at("prefix", -1) >= crowded))
+    Pairs of long lines meet apart from all other pairs, whose postings need no quarters. Only a
+    long line that could match a short one takes part on both sides of that divide.
+    """
+    size, crowded = F.col("size").cast("long"), _CROWDED_LEVEL << 32
+
+    def with_partner(postings: DataFrame, condition: Column) -> DataFrame:
+        probed = postings.where(F.col("token") < crowded)
+        # With all columns in use on both sides, the two share one shuffle.
+        meet = (F.col("a.token") == F.col("b.token")) & bounds.may_match()
+        meet &= (F.col("a.id") != F.col("b.id")) & condition
+        found = probed.alias("a").join(probed.alias("b"), meet, "left_semi")
+        return found.select("id", "token", "widest")
+
+    near_short = lines.where(size * bounds.least < _LONG_LINE_TOKENS * bounds.of)
+    short = _prefix_postings(near_short, ["size", "parity"], bounds)
+    long = _prefix_postings(lines.where(size >= _LONG_LINE_TOKENS), _OUTLINE, bounds)
+    long = long.where(F.col("widest") >= _LONG_LINE_TOKENS)
+    unprobed = lines.where(_unsigned(F.element_at("prefix", -1)) >= crowded)
     return (
-        probed.alias("a")
-        .join(probed.alias("b"), meet, "left_semi")
-        .union(unprobed.where(F.col("token") >= crowded))
-        .groupBy("id", *_OUTLINE)
-        .agg(F.collect_list(F.struct("position", "token")).alias("shared"))
-        .join(lines.select("id", "place"), "id")
+        with_partner(short, _either_is_short())
+        .union(with_partner(long, bounds.quarters_agree()))
+        .union(_prefix_postings(unprobed, [], bounds).where(F.col("token") >= crowded))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("token", "widest")).alias("shared"))
+        .join(lines.drop("prefix"), "id")
     )
 
 
+def _unsigned(token: Column) -> Column:
+    """The token without its hash's sign, which would cost a sort three more passes."""
+    return token + (1 << 31)
+
+
+def _prefix_postings(lines: DataFrame, outline: Sequence[str], bounds: _Bounds) -> DataFrame:
+    """A row per prefix ``token``, with the ``widest`` partner that may share it first."""
+    rows = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    widest = bounds.widest_partner(F.col("size"), F.col("position"))
+    rows = rows.withColumns({"token": _unsigned(F.col("token")), "widest": widest})
+    # None of these is null, but a join would test stored columns for that in every pair.
+    return rows.select(*(F.zeroifnull(c).alias(c) for c in ("id", "token", "widest", *outline)))
+
+
 def _postings(suspects: DataFrame) -> DataFrame:
     return suspects.select("id", "place", *_OUTLINE, F.inline("shared"))
 
 
-def _with_wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each line's own text as ``line``, splitting a document only once."""
-    wanted = _per_document(lines, F.struct("id", "place"), "wanted")
-    split = texts.join(wanted, "doc").select(
-        "wanted", F.explode(F.array(F.split(_folded_text(), "\n"))).alias("lines")
-    )
-    worded = F.transform("wanted", lambda w: w.withField("line", F.get("lines", w.place.number)))
-    return keep_first(split.select(F.inline(worded)), ["id"], ["id"])
+def _wordings(suspects: DataFrame, texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each suspect's ``id`` and folded ``line``. Few of the other lines are shuffled."""
+    wanted = possible_matches(_placed_lines(texts), suspects.select("place"), like=lines)
+    found = keep_first(wanted, ["place"], ["place"]).join(suspects.select("id", "place"), "place")
+    return found.select("id", _folded("line").alias("line"))
 
 
 def _candidate_pairs(asking: DataFrame, asked: DataFrame, bounds: _Bounds) -> DataFrame:
     """``id`` and ``earlier`` of the lines that pass the prefix, length and positional filters."""
     meet = (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place"))
-    left_after = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") - 1 for side in "ab"))
-    most_overlap = F.col("shared") + F.col("left_after")
-    return (
-        asking.alias("a")
-        .join(asked.alias("b"), meet & bounds.may_match())
-        .groupBy(
-            "a.id", "a.size", F.col("b.id").alias("earlier"), F.col("b.size").alias("its_size")
-        )
-        .agg(F.count("*").alias("shared"), F.min(left_after).alias("left_after"))
-        .where(bounds.overlap_suffices(most_overlap, F.col("size"), F.col("its_size")))
-        .select("id", "earlier")
-    )
+    meet &= bounds.may_match() & (_either_is_short() | bounds.quarters_agree())
+    pairs = asking.alias("a").join(asked.alias("b"), meet)
+    return pairs.select("a.id", F.col("b.id").alias("earlier")).distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 
 from raceform.llm import jobs, lines
 from raceform.llm.lines import dedupe_lines, drop_repeated_lines
+from raceform.llm.tables import keyed_texts
+from raceform.sources.scratch import materialize
 from tests.llm.brute_force import without_similar_lines
 from tests.llm.support import documents, edited, prose, unordered
 from tests.support import read_input
@@ -84,3 +86,53 @@ def test_the_report_on_the_sample_tables(spark, tiny_dir):
         (n, size, len(gone), text) for n, size, gone, text in without_similar_lines(rows, "0.8")
     ]
     assert unordered(jobs.remove_similar_lines(spark, tiny_dir).collect()) == unordered(expected)
+
+
+def test_lines_that_share_only_late_prefix_tokens_are_no_suspects(spark):
+    common = [f"both{n}" for n in range(850)]
+    rows = [(doc, " ".join(common + [f"own{doc}x{n}" for n in range(150)])) for doc in range(8)]
+    bounds, texts = lines._Bounds(4, 5), keyed_texts(documents(spark, rows))
+    outlined = materialize(lines._outlined(lines._distinct_lines(texts), bounds))
+    assert lines._with_shared_tokens(outlined, bounds).isEmpty()
+
+
+def test_the_search_shuffles_no_text_that_resembles_nothing(
+    spark, configure, cut_small_groups, monkeypatch
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n, " ".join(f"{n}-{k}" * 100 for k in range(5))) for n in range(200)]
+    rows.append((None, f"{rows[0][1]} more"))
+    docs, shuffled = materialize(documents(spark, rows).select("doc_id", "text")), []
+
+    def measured(step):
+        step.collect()
+        nodes = [step._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+            if node.nodeName() == "Exchange" and "string" in node.schema().catalogString():
+                shuffled.append(node.metrics().apply("dataSize").value())
+        return materialize(step)
+
+    monkeypatch.setattr(lines, "materialize", measured)
+    assert [row.doc_id for row in dedupe_lines(docs).collect() if row.removed] == [None]
+    assert 0 < sum(shuffled) < sum(len(text) for _, text in rows) / 4
+
+
+def test_matches_at_the_threshold_are_found_between_short_and_long_lines(spark, cut_small_groups):
+    def line(name, size):
+        return " ".join(f"{name}x{n}" for n in range(size))
+
+    sizes = [(size, size * 4 // 5 - short) for size in range(65, 105, 5) for short in (0, 1)]
+    texts = [line(f"{pair[0]}to{pair[1]}", size) for pair in sizes for size in pair]
+    texts += [line(f"{pair[1]}to{pair[0]}", size) for pair in sizes for size in pair[::-1]]
+    rows = list(enumerate(texts))
+    found = dedupe_lines(documents(spark, rows)).collect()
+    assert unordered(found) == unordered(without_similar_lines(rows, "0.8"))
+
+
+def test_the_last_pass_finds_what_the_earliest_holders_miss(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_REACHES", (1,))
+    rows = varied_documents()
+    found = dedupe_lines(documents(spark, rows)).collect()
+    assert unordered(found) == unordered(without_similar_lines(rows, "0.8"))
